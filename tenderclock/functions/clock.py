@@ -107,7 +107,9 @@ def event_instant(text: Column) -> Column:
     return F.when(text.rlike(EVENT_DATE_PATTERN), parsed)
 
 
-def event_wall_time(text: Column) -> Column:
-    """The wall time written in the text, in its own offset, as TIMESTAMP_NTZ."""
-    local = F.to_timestamp_ntz(F.substring(text, 1, 23), F.lit(ISO_MILLIS))
-    return F.when(event_instant(text).isNotNull(), local)
+def wall_time_text(text: Column) -> Column:
+    """The wall time written at the start of an event date text, as TIMESTAMP_NTZ.
+
+    Only meaningful where :func:`event_instant` of the same text is not null.
+    """
+    return F.to_timestamp_ntz(F.substring(text, 1, 23), F.lit(ISO_MILLIS))

@@ -20,7 +20,7 @@ from tenderclock.params import DEFAULT_PARAMS as P
 from tenderclock.plans import client, feed, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
 from tenderclock.sources import export, payloads as pl, staging
-from tenderclock.sources.tables import Tables, load_tables, read_table
+from tenderclock.sources.tables import Tables, load_tables, read_table, spread
 
 
 def tables_at(spark: SparkSession, sf_dir: str) -> Tables:
@@ -29,8 +29,9 @@ def tables_at(spark: SparkSession, sf_dir: str) -> Tables:
 
 
 def _payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fetched payloads, spread over the cores since parsing them is CPU-bound."""
     use_session_zone(spark, P)
-    return read_table(spark, sf_dir, "feed_payloads")
+    return spread(read_table(spark, sf_dir, "feed_payloads"))
 
 
 def _lot_status(t: Tables) -> DataFrame:

@@ -96,10 +96,11 @@ def pick_customer_grain(df: DataFrame) -> DataFrame:
     use_proc = unified.eqNullSafe(True) & sub.isNull()
     use_lot = ((unified.eqNullSafe(False) | sub.isNotNull())
                & (F.col("entry_procedure_id") == F.col("procedure_id")))
-    return (df.withColumn("customers", F.when(use_proc, F.col("procedure_customers"))
-                          .when(use_lot, F.col("lot_customers")))
-            .withColumn("is_user_customer", F.when(use_proc, F.col("procedure_is_user_customer"))
-                        .when(use_lot, F.col("lot_is_user_customer"))))
+    return df.withColumns({
+        "customers": F.when(use_proc, F.col("procedure_customers"))
+                      .when(use_lot, F.col("lot_customers")),
+        "is_user_customer": F.when(use_proc, F.col("procedure_is_user_customer"))
+                             .when(use_lot, F.col("lot_is_user_customer"))})
 
 
 def procedure_flags(procedures: DataFrame, viewer_id: int) -> DataFrame:

@@ -118,8 +118,9 @@ def with_status(tasks: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> Da
 
 def with_business_keys(tasks: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
     """Add ``sorting_day`` (business date) and ``sorting_date`` (business time text)."""
-    return (tasks.withColumn("sorting_day", clock.business_day(F.col("date"), params))
-            .withColumn("sorting_date", clock.sorting_date(F.col("date"), F.col("no_time"), params)))
+    return tasks.withColumns({
+        "sorting_day": clock.business_day(F.col("date"), params),
+        "sorting_date": clock.sorting_date(F.col("date"), F.col("no_time"), params)})
 
 
 def with_overdue_days(tasks: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
@@ -136,9 +137,10 @@ def date_window(tasks: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> Da
 def with_registry_numbers(df: DataFrame) -> DataFrame:
     """Add general and secondary numbers and the external-register flag."""
     reg, eis = F.col("registry_number"), F.col("eis_registry_number")
-    return (df.withColumn("procedure_general_number", numbers.general_number(reg, eis))
-            .withColumn("procedure_secondary_number", numbers.secondary_number(reg, eis))
-            .withColumn("procedure_is_from_eis", numbers.is_from_eis(reg, eis)))
+    return df.withColumns({
+        "procedure_general_number": numbers.general_number(reg, eis),
+        "procedure_secondary_number": numbers.secondary_number(reg, eis),
+        "procedure_is_from_eis": numbers.is_from_eis(reg, eis)})
 
 
 def with_search_keywords(df: DataFrame) -> DataFrame:
@@ -159,4 +161,9 @@ def deadline_tasks(tasks: DataFrame, types: DataFrame, procedures: DataFrame, lo
     typed = attach_task_type(tasks, types)
     joined = attach_lot(attach_procedure(typed, procedures), lots)
     live = live_tasks(joined)
-    return with_overdue_days(with_business_keys(with_status(live, params), params), params)
+    status = clock.task_status(F.col("date"), F.col("completed_date"), F.col("lot_status"), params)
+    day = clock.business_day(F.col("date"), params)
+    return live.withColumns({
+        "status": status, "sorting_day": day,
+        "sorting_date": clock.sorting_date(F.col("date"), F.col("no_time"), params),
+        "overdue_days": clock.overdue_days(status, day, params)})

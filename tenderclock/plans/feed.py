@@ -79,10 +79,9 @@ def procedure_document(tables: Tables, params: CalendarParams = DEFAULT_PARAMS)
     return out.select("id", F.struct(*DOCUMENT_FIELDS).alias("procedure"))
 
 
-def procedure_side(tables: Tables, params: CalendarParams, viewer_only: bool = True) -> DataFrame:
+def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
+                   viewer_only: bool = True) -> DataFrame:
     """Procedure attributes keyed by ``procedure_id``, restricted to what the viewer may see."""
-    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
-                                     params.viewer_id)
     proc_entries = rollup.filter(F.col("grain") == parties.PROCEDURE_GRAIN).select(
         "procedure_id", F.col("customers").alias("procedure_customers"),
         F.col("is_user_customer").alias("procedure_is_user_customer"))
@@ -103,10 +102,8 @@ def procedure_side(tables: Tables, params: CalendarParams, viewer_only: bool = T
     return side
 
 
-def lot_side(tables: Tables, params: CalendarParams) -> DataFrame:
+def lot_side(tables: Tables, rollup: DataFrame) -> DataFrame:
     """Current lots with bid counts and lot-grain customers, keyed by ``lot_id``."""
-    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
-                                     params.viewer_id)
     lot_entries = rollup.filter(F.col("grain") == parties.LOT_GRAIN).select(
         "lot_id", F.col("procedure_id").alias("entry_procedure_id"),
         F.col("customers").alias("lot_customers"),
@@ -119,9 +116,11 @@ def lot_side(tables: Tables, params: CalendarParams) -> DataFrame:
 def eligible_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS,
                    viewer_only: bool = True) -> DataFrame:
     """Live, typed tasks the viewer may see, with every pre-dedupe attribute."""
+    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
+                                     params.viewer_id)
     typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
-    joined = (typed.join(procedure_side(tables, params, viewer_only), "procedure_id", "inner")
-              .join(lot_side(tables, params), "lot_id", "inner"))
+    joined = (typed.join(procedure_side(tables, params, rollup, viewer_only), "procedure_id", "inner")
+              .join(lot_side(tables, rollup), "lot_id", "inner"))
     picked = parties.pick_customer_grain(joined)
     return ops.role_visibility(ops.trade_start_gate(picked))
 

@@ -33,35 +33,53 @@ def integer_value(text: Column, dtype: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
-def _trimmed_body() -> Column:
-    return F.regexp_replace(F.col("body"), JSON_SPACE, "")
+def parse_bodies(payloads: DataFrame) -> DataFrame:
+    """Add ``element_count`` and ``elements`` (raw texts) for bodies that are JSON arrays.
+
+    A body is an array when, without surrounding JSON white space, it starts
+    with ``[``, ends with ``]`` and parses; a bare object (which the array
+    reader would wrap) and a cut-off body both fail.
+    """
+    trimmed = payloads.withColumn("trimmed", F.regexp_replace(F.col("body"), JSON_SPACE, ""))
+    raw = trimmed.withColumn("raw_elements",
+                             F.from_json(F.col("trimmed"), T.ArrayType(T.StringType())))
+    is_array = (F.col("trimmed").startswith("[") & F.col("trimmed").endswith("]")
+                & F.col("raw_elements").isNotNull())
+    elements = F.when(is_array, F.col("raw_elements"))
+    return raw.select(*payloads.columns, elements.alias("elements"),
+                      F.when(is_array, F.size("raw_elements")).cast("int").alias("element_count"))
 
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``element_count`` and ``elements`` (raw texts) for bodies that are JSON arrays."""
-    body = _trimmed_body()
-    length = F.json_array_length(body)
-    is_array = length.isNotNull() & body.endswith("]")
-    return (payloads.withColumn("element_count", F.when(is_array, length))
-            .withColumn("elements", F.when(is_array, F.from_json(body, T.ArrayType(T.StringType())))))
+def _read_element(raw: Column) -> Column:
+    """One element read once: its raw text, its keys (null unless an object) and fields."""
+    return F.struct(raw.alias("raw"), F.json_object_keys(raw).alias("keys"),
+                    F.from_json(raw, ELEMENT_SCHEMA).alias("f"))
 
 
-def _element_ok(raw: Column) -> Column:
-    keys = F.json_object_keys(raw)
-    parsed = F.from_json(raw, ELEMENT_SCHEMA)
+def _element_ok(item: Column) -> Column:
     has_keys = F.lit(True)
     for key in EVENT_KEYS:
-        has_keys = has_keys & F.array_contains(keys, F.lit(key))
-    return (keys.isNotNull() & has_keys
-            & integer_value(parsed["id"]).isNotNull()
-            & integer_value(parsed["lot_number"]).isNotNull()
-            & clock.event_instant(parsed["date"]).isNotNull())
+        has_keys = has_keys & F.array_contains(item["keys"], F.lit(key))
+    return (item["keys"].isNotNull() & has_keys
+            & integer_value(item["f"]["id"]).isNotNull()
+            & integer_value(item["f"]["lot_number"]).isNotNull()
+            & clock.event_instant(item["f"]["date"]).isNotNull())
+
+
+def read_elements(parsed: DataFrame) -> DataFrame:
+    """Replace ``elements`` by ``items``: each element's keys and fields, parsed once."""
+    items = F.transform(F.col("elements"), _read_element)
+    return parsed.withColumn("items", items).drop("elements")
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
-    """Add ``accepted``: every element is a complete, well-typed event (``[]`` passes)."""
-    ok = F.forall(F.col("elements"), _element_ok)
-    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    """Read the elements and add ``accepted``: every element is a complete, well-typed event.
+
+    An empty array passes; a body that is not an array fails.
+    """
+    items = read_elements(parsed)
+    ok = F.forall(F.col("items"), _element_ok)
+    return items.withColumn("accepted", F.coalesce(ok, F.lit(False)))
 
 
 def payload_acceptance(payloads: DataFrame) -> DataFrame:
@@ -74,14 +92,13 @@ def payload_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of each readable array, in order, with the verdict."""
     judged = with_verdict(parse_bodies(payloads))
     exploded = judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
-                             F.posexplode("elements").alias("position", "raw"))
-    parsed = F.from_json(F.col("raw"), ELEMENT_SCHEMA)
-    is_object = F.json_object_keys(F.col("raw")).isNotNull()
-    fields = [F.when(is_object, parsed[k]).alias(k) for k in TEXT_FIELDS]
+                             F.posexplode("items").alias("position", "item"))
+    is_object = F.col("item.keys").isNotNull()
+    fields = [F.when(is_object, F.col("item.f")[k]).alias(k) for k in TEXT_FIELDS]
     return exploded.select(
         "payload_id", "viewer_id", "fetched_at", "accepted", F.col("position").cast("int"),
-        F.when(is_object, integer_value(parsed["id"])).alias("id"),
-        F.when(is_object, integer_value(parsed["lot_number"], "int")).alias("lot_number"),
+        F.when(is_object, integer_value(F.col("item.f.id"))).alias("id"),
+        F.when(is_object, integer_value(F.col("item.f.lot_number"), "int")).alias("lot_number"),
         *fields)
 
 
@@ -101,9 +118,9 @@ def with_event_times(events: DataFrame) -> DataFrame:
     The day is the one written in the text's own offset, so it never depends
     on the session zone.
     """
-    return (events.withColumn("event_ts", clock.event_instant(F.col("date")))
-            .withColumn("event_local", clock.event_wall_time(F.col("date")))
-            .withColumn("event_day", F.to_date(F.col("event_local"))))
+    with_ts = events.withColumn("event_ts", clock.event_instant(F.col("date")))
+    local = F.when(F.col("event_ts").isNotNull(), clock.wall_time_text(F.col("date")))
+    return with_ts.withColumns({"event_local": local, "event_day": F.to_date(local)})
 
 
 LOADED_COLUMNS = ("payload_id", "position", "id", "name", "event_ts", "event_day",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,33 +9,42 @@ from pyspark.sql import functions as F
 from tenderclock.schemas import ALL_SCHEMAS, CORE_SCHEMAS, OPTIONAL_SCHEMAS
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The calendar's inputs; optional tables are ``None`` when absent."""
-
-    calendar_todos: DataFrame
-    vocab_calendar_todo_types: DataFrame
-    vocab_procedure_steps: DataFrame
-    procedures: DataFrame
-    lots: DataFrame
-    lot_stats: DataFrame
-    lot_customers: DataFrame
-    contragents: DataFrame
-    users: DataFrame
-    procedure_steps: DataFrame
-    protocol: DataFrame
-    feed_payloads: DataFrame
-    procedure_stats: DataFrame | None = None
-    lot_subprocedures: DataFrame | None = None
-    features: DataFrame | None = None
-    contragent_features: DataFrame | None = None
-    vocab_procedure_steps_custom: DataFrame | None = None
-    vocab_lot_statuses: DataFrame | None = None
+    """The calendar's inputs under one root, read lazily on first use.
+
+    Each attribute named after a table of :mod:`tenderclock.schemas` is that
+    table under its declared schema; an optional table that is absent is
+    ``None``.  ``overrides`` replaces tables by given frames (or ``None``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None,
+                 overrides: dict[str, DataFrame | None] | None = None) -> None:
+        self._spark = spark
+        self._root = root
+        self._frames: dict[str, DataFrame | None] = dict(overrides or {})
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in ALL_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._read(name)
+        return self._frames[name]
+
+    def _read(self, name: str) -> DataFrame | None:
+        if self._root is None:
+            if name in OPTIONAL_SCHEMAS:
+                return None
+            raise KeyError(f"table {name} was not given")
+        if name in OPTIONAL_SCHEMAS:
+            try:
+                return read_table(self._spark, self._root, name)
+            except AnalysisException:
+                return None
+        return read_table(self._spark, self._root, name)
 
     def replace(self, **changes: DataFrame | None) -> "Tables":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
-        values.update(changes)
-        return Tables(**values)
+        """A copy with some tables replaced."""
+        return Tables(self._spark, self._root, {**self._frames, **changes})
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -46,6 +53,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism.
+
+    A table stored as a few unsplittable files (one parquet row group each)
+    would otherwise run every map-side operator in a handful of tasks.  Large
+    tables already have at least one split per core, and are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (never inferred)."""
     return spark.read.schema(ALL_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -70,12 +90,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Read the twelve core tables, and each optional table found under ``root``."""
-    core = {name: read_table(spark, root, name) for name in CORE_SCHEMAS}
-    optional: dict[str, DataFrame | None] = {}
-    for name in OPTIONAL_SCHEMAS:
-        try:
-            optional[name] = read_table(spark, root, name)
-        except AnalysisException:
-            optional[name] = None
-    return Tables(**core, **optional)
+    """The twelve core tables under ``root``, and each optional table found there."""
+    return Tables(spark, root)
+
+
+def tables_from(spark: SparkSession, frames: dict[str, DataFrame | None]) -> Tables:
+    """Tables given as frames (missing optional tables count as absent)."""
+    return Tables(spark, None, {name: conform(df, name) if df is not None else None
+                                for name, df in frames.items()})
