@@ -21,6 +21,7 @@ from tenderclock.plans import client, feed, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
 from tenderclock.sources import export, payloads as pl, staging
 from tenderclock.sources.tables import Tables, load_tables, read_table, spread
+from tenderclock.streaming import ingest, store
 
 
 def tables_at(spark: SparkSession, sf_dir: str) -> Tables:
@@ -394,7 +395,30 @@ def calendar_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _json_nested(feed.calendar_feed(tables_at(spark, sf_dir), P))
 
 
+def calendar_feed_all_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every organisation's feed at once, nested columns as JSON text."""
+    return _json_nested(feed.calendar_feed_all_viewers(tables_at(spark, sf_dir), P))
+
+
 def procedure_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per procedure, the nested feed document of viewer 1 as JSON text."""
     docs = feed.procedure_document(tables_at(spark, sf_dir), P)
     return docs.select("id", F.to_json("procedure", export.JSON_OPTIONS).alias("procedure"))
+
+
+# ---- incremental ingest and the event store -------------------------------------------------
+
+def streaming_event_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the payload table into a typed event table under a fresh run folder."""
+    use_session_zone(spark, P)
+    run = new_run_dir(spark, "payload-stream")
+    return ingest.run_ingest(spark, sf_dir, f"{run}/sink", f"{run}/checkpoint",
+                             file_pattern="feed_payloads.parquet")
+
+
+def event_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert every loaded event into a fresh per-viewer event store and return it."""
+    events = pl.loaded_events(_payloads(spark, sf_dir))
+    stored = store.upsert_events(spark, new_run_dir(spark, "event-store"), events)
+    return stored.select("viewer_id", "id", "payload_id", "fetched_at", "name", "event_ts",
+                         "lot_number", "status")

@@ -18,7 +18,7 @@ Plan shape, chosen for a large task table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderclock.functions import clock, numbers
@@ -57,26 +57,40 @@ def active_grants(tables: Tables, params: CalendarParams) -> DataFrame | None:
                                    params.feature_name, params.as_of)
 
 
-def procedure_document(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per procedure: the nested 18-field ``procedure`` object of the feed.
+def procedure_document_base(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Procedures with the viewer-independent inputs of the document.
 
-    ``this_customer_can_see_applics`` is true when the organizer holds the
-    bid-visibility feature and the viewer is named on one of the lots.
+    Adds ``organizer_has_feature`` (the organizer holds the bid-visibility
+    feature now) and the procedure's current protocol publish status.
     """
     procs = tables.procedures
     feature = parties.organizer_has_feature(procs, active_grants(tables, params))
-    particip = parties.viewer_participates(procs, tables.lots, tables.lot_customers,
-                                           params.viewer_id)
-    out = procs.join(feature, "id", "left").join(particip, "id", "left")
+    out = procs.join(feature, "id", "left")
     if tables.procedure_stats is not None:
         stats = tables.procedure_stats.select(
             F.col("procedure_id").alias("id"), "current_protocol_oos_publish_status")
-        out = out.join(stats, "id", "left")
-    else:
-        out = out.withColumn("current_protocol_oos_publish_status", F.lit(None).cast("int"))
-    out = out.withColumn("this_customer_can_see_applics",
-                         F.col("organizer_has_feature") & F.col("participates"))
-    return out.select("id", F.struct(*DOCUMENT_FIELDS).alias("procedure"))
+        return out.join(stats, "id", "left")
+    return out.withColumn("current_protocol_oos_publish_status", F.lit(None).cast("int"))
+
+
+def document_struct(participates: F.Column, procedure_id: str = "id") -> F.Column:
+    """The 18-field procedure object, given whether the viewer takes part in it."""
+    see_bids = (F.col("organizer_has_feature") & participates).alias("this_customer_can_see_applics")
+    fields = ([F.col(procedure_id).alias("id")] + [F.col(c) for c in DOCUMENT_FIELDS[1:-1]]
+              + [see_bids])
+    return F.struct(*fields)
+
+
+def procedure_document(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per procedure: the nested 18-field ``procedure`` object of the feed.
+
+    ``this_customer_can_see_applics`` is true when the organizer holds the
+    bid-visibility feature and the viewer is named on one of the lots.
+    """
+    particip = parties.viewer_participates(tables.procedures, tables.lots, tables.lot_customers,
+                                           params.viewer_id)
+    out = procedure_document_base(tables, params).join(particip, "id", "left")
+    return out.select("id", document_struct(F.col("participates")).alias("procedure"))
 
 
 def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
@@ -131,8 +145,8 @@ def merged_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> Dat
     return ops.with_status(dedupe.dedupe_tasks(eligible), params)
 
 
-def present(df: DataFrame, params: CalendarParams) -> DataFrame:
-    """Render the 43 feed columns in their published order."""
+def present(df: DataFrame, params: CalendarParams, leading: tuple[str, ...] = ()) -> DataFrame:
+    """Render the 43 feed columns in their published order, after any ``leading`` columns."""
     local_day = clock.business_day(F.col("date"), params)
     status = F.col("status")
     derived = {
@@ -153,7 +167,8 @@ def present(df: DataFrame, params: CalendarParams) -> DataFrame:
             F.col("procedure_is_from_eis"), F.col("last_name"), F.col("first_name"),
             F.col("middle_name"), F.col("user_username")),
     }
-    return df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FEED_COLUMNS])
+    return df.select(*leading,
+                     *[derived[c].alias(c) if c in derived else F.col(c) for c in FEED_COLUMNS])
 
 
 def feed_rows(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
@@ -175,3 +190,68 @@ def calendar_feed(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> Da
     """
     rendered = present(feed_rows(tables, params), params)
     return rendered.orderBy(*[F.col(c).asc_nulls_last() for c in FEED_ORDER])
+
+
+def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Eligible tasks paired with every organisation that may see them.
+
+    An organizer task is seen by its organizer.  A customer task is seen by
+    each known customer of its matched entry, or by the organizer when that
+    entry names no known customer (the null-flag rule).  Each task is
+    exploded only to those organisations, so the work is bounded by the
+    output; there is no product of viewers and tasks.
+    """
+    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
+                                     params.viewer_id)
+    side = procedure_side(tables, params, rollup, viewer_only=False).drop("procedure")
+    typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
+    joined = (typed.join(side, "procedure_id", "inner")
+              .join(lot_side(tables, rollup), "lot_id", "inner"))
+    gated = ops.trade_start_gate(parties.pick_customer_grain(joined))
+    known = F.transform(F.filter("customers", lambda c: c["customer_id"].isNotNull()),
+                        lambda c: c["customer_id"])
+    with_known = gated.withColumn("known_customers", F.coalesce(known, F.array().cast("array<bigint>")))
+    has_known = F.size("known_customers") > 0
+    organizer = F.array(F.col("organizer_contragent_id"))
+    viewers = (F.when(F.col("type") == ops.ORGANIZER_TASK, organizer)
+               .when(F.col("type") == ops.CUSTOMER_TASK,
+                     F.when(has_known, F.array_distinct("known_customers")).otherwise(organizer)))
+    paired = (with_known.select("*", F.explode(viewers).alias("viewer_id"))
+              .filter(F.col("viewer_id").isNotNull()))
+    return paired.withColumns({
+        "is_user_organizer": F.col("organizer_contragent_id") == F.col("viewer_id"),
+        "is_user_customer": F.when(has_known, F.array_contains("known_customers", F.col("viewer_id"))),
+    })
+
+
+def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's deadline feed at once: ``viewer_id`` plus the 43 feed columns.
+
+    Equal, for each viewer, to :func:`calendar_feed` with that ``viewer_id``.
+    Participation in a procedure comes from the procedure-participants table
+    joined on (procedure, viewer), and the dedupe is partitioned by viewer.
+    """
+    paired = ops.role_visibility(all_viewers_tasks(tables, params))
+    participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
+        "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
+    base = procedure_document_base(tables, params).select(
+        F.col("id").alias("procedure_id"), "organizer_has_feature", "date_published", "features",
+        "send_to_oos", "oos_publish_status", "oos_cancel_status", "is_223_fz", "version",
+        "with_proc_consideration", "with_applic_consideration", "with_applic_correction",
+        "application_stages", "current_protocol_oos_publish_status")
+    keep = [c for c in paired.columns if c not in base.columns or c == "procedure_id"]
+    documented = (paired.select(*keep).join(base, "procedure_id", "left")
+                  .join(participants, ["procedure_id", "viewer_id"], "left"))
+    documented = documented.withColumn("procedure", document_struct(
+        F.coalesce(F.col("participates"), F.lit(False)), "procedure_id"))
+    collapsed = ops.collapse_lot_number(documented)
+    w = Window.partitionBy("viewer_id", *dedupe.MERGE_KEY).orderBy(F.col("id").asc())
+    merged = (dedupe.with_merge_key(collapsed).withColumn("merge_rank", F.row_number().over(w))
+              .filter(F.col("merge_rank") == 1).drop("merge_rank", "is_completed"))
+    merged = ops.with_status(merged, params)
+    stepped = steps.attach_step(merged, tables.procedure_steps, tables.vocab_procedure_steps,
+                                tables.lot_subprocedures, tables.vocab_lot_statuses)
+    labelled = steps.label_override(stepped, tables.vocab_procedure_steps_custom)
+    rows = ops.date_window(steps.match_protocols(labelled, tables.protocol), params)
+    rendered = present(rows, params, leading=("viewer_id",))
+    return rendered.orderBy(F.col("viewer_id").asc(), *[F.col(c).asc_nulls_last() for c in FEED_ORDER])
