@@ -69,11 +69,14 @@ def ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def client_event_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed events of accepted payloads; verdicts and rejects are written alongside."""
-    payloads = _payloads(spark, sf_dir)
     run = new_run_dir(spark, "client-load")
-    pl.payload_acceptance(payloads).write.mode("overwrite").parquet(f"{run}/verdicts")
-    pl.rejected_payloads(payloads).write.mode("overwrite").parquet(f"{run}/rejected")
-    pl.client_event_load(payloads).write.mode("overwrite").parquet(f"{run}/events")
+    pl.judge(_payloads(spark, sf_dir)).drop("body").write.mode("overwrite").parquet(f"{run}/judged")
+    judged = spark.read.parquet(f"{run}/judged")
+    judged.select("payload_id", "viewer_id", "accepted", "element_count").write.mode(
+        "overwrite").parquet(f"{run}/verdicts")
+    pl.rejected_of(judged).write.mode("overwrite").parquet(f"{run}/rejected")
+    events = pl.loaded_events_of(judged).select(*pl.LOADED_COLUMNS)
+    events.write.mode("overwrite").parquet(f"{run}/events")
     return spark.read.parquet(f"{run}/events")
 
 

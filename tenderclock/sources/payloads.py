@@ -88,9 +88,18 @@ def payload_acceptance(payloads: DataFrame) -> DataFrame:
         "payload_id", "viewer_id", "accepted", F.col("element_count").cast("int"))
 
 
+def judge(payloads: DataFrame) -> DataFrame:
+    """Parse every body once: verdict, element count and the read elements (``items``)."""
+    return with_verdict(parse_bodies(payloads))
+
+
 def payload_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of each readable array, in order, with the verdict."""
-    judged = with_verdict(parse_bodies(payloads))
+    return elements_of(judge(payloads))
+
+
+def elements_of(judged: DataFrame) -> DataFrame:
+    """One row per element of judged payloads (see :func:`judge`)."""
     exploded = judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
                              F.posexplode("items").alias("position", "item"))
     is_object = F.col("item.keys").isNotNull()
@@ -130,8 +139,12 @@ LOADED_COLUMNS = ("payload_id", "position", "id", "name", "event_ts", "event_day
 
 def loaded_events(payloads: DataFrame) -> DataFrame:
     """Events of accepted payloads with their times, plus viewer and fetch time."""
-    accepted = payload_elements(payloads).filter(F.col("accepted"))
-    return with_event_times(accepted)
+    return loaded_events_of(judge(payloads))
+
+
+def loaded_events_of(judged: DataFrame) -> DataFrame:
+    """Events of the accepted payloads among judged ones, with their times."""
+    return with_event_times(elements_of(judged.filter(F.col("accepted"))))
 
 
 def client_event_load(payloads: DataFrame) -> DataFrame:
@@ -141,7 +154,10 @@ def client_event_load(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads the client would reject, kept apart with their ids and fetch time."""
-    return (with_verdict(parse_bodies(payloads)).filter(~F.col("accepted"))
-            .select("payload_id", "viewer_id", "fetched_at",
-                    F.col("element_count").cast("int"),
-                    F.col("body").isNull().alias("body_missing")))
+    return rejected_of(judge(payloads))
+
+
+def rejected_of(judged: DataFrame) -> DataFrame:
+    """The rejected payloads among judged ones."""
+    return (judged.filter(~F.col("accepted"))
+            .select("payload_id", "viewer_id", "fetched_at", "element_count"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenderclock.schemas import CORE_SCHEMAS
@@ -16,13 +14,13 @@ def stage_tables(spark: SparkSession, source: str, stage_root: str,
     """Copy each table, under its declared schema, to ``<stage_root>/<name>``.
 
     A rerun replaces the staged copies.  Returns one row per table with the
-    row count of its staged copy.
+    number of rows written, counted by an observation on the write itself.
     """
     counts = []
     for name in names:
         path = f"{stage_root.rstrip('/')}/{name}"
-        read_table(spark, source, name).write.mode("overwrite").parquet(path)
-        staged = spark.read.schema(CORE_SCHEMAS[name]).parquet(path)
-        counts.append(staged.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+        written = Observation(f"staged_{name}")
+        (read_table(spark, source, name).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(path))
+        counts.append((name, written.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
