@@ -110,12 +110,24 @@ def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
     side = parties.attach_organizer(side, tables.contragents, tables.users)
     side = ops.with_registry_numbers(side)
     side = side.filter(F.col("procedure_actual").eqNullSafe(True))
+    side = side.join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
     if viewer_only:
         side = side.filter(F.col("is_user_organizer").eqNullSafe(True)
                            | F.col("procedure_is_user_customer").eqNullSafe(True))
     return side
 
 
+def procedures_due_in_window(tables: Tables, params: CalendarParams) -> DataFrame:
+    """Procedures with at least one task (of any kind) due in the window.
+
+    Merge groups never span procedures, so a procedure without such a task
+    cannot put a row in the feed; dropping it before the dedupe is safe.  The
+    date test reaches the task scan as a pushed filter.
+    """
+    due = tables.calendar_todos.filter(clock.in_window(F.col("date"), params))
+    return due.select("procedure_id").distinct()
+
+
 def lot_side(tables: Tables, rollup: DataFrame) -> DataFrame:
     """Current lots with bid counts and lot-grain customers, keyed by ``lot_id``."""
     lot_entries = rollup.filter(F.col("grain") == parties.LOT_GRAIN).select(
