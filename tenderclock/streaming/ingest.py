@@ -37,10 +37,14 @@ def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None
 def write_batch(sink: str):
     """The ``foreachBatch`` writer: typed events and rejected payloads of one batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = pl.client_event_load(batch).select(*STREAM_EVENT_COLUMNS)
-        events.write.mode("overwrite").parquet(f"{sink}/events/batch_id={batch_id}")
-        rejected = pl.rejected_payloads(batch)
-        rejected.write.mode("overwrite").parquet(f"{sink}/rejected/batch_id={batch_id}")
+        judged = pl.judge(batch).drop("body").persist()
+        try:
+            events = pl.loaded_events_of(judged).select(*STREAM_EVENT_COLUMNS)
+            events.write.mode("overwrite").parquet(f"{sink}/events/batch_id={batch_id}")
+            rejected = pl.rejected_of(judged)
+            rejected.write.mode("overwrite").parquet(f"{sink}/rejected/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
     return write
 
 
