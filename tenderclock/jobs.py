@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderclock.functions import clock, numbers
-from tenderclock.operators import accounts, calendar_views as views, dedupe, parties, steps
+from tenderclock.operators import accounts, calendar_views as views, parties, steps
 from tenderclock.operators import tasks as ops
 from tenderclock.params import DEFAULT_PARAMS as P
 from tenderclock.plans import client, feed, reports

@@ -152,11 +152,6 @@ def client_event_load(payloads: DataFrame) -> DataFrame:
     return loaded_events(payloads).select(*LOADED_COLUMNS)
 
 
-def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads the client would reject, kept apart with their ids and fetch time."""
-    return rejected_of(judge(payloads))
-
-
 def rejected_of(judged: DataFrame) -> DataFrame:
     """The rejected payloads among judged ones."""
     return (judged.filter(~F.col("accepted"))

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderclock.schemas import ALL_SCHEMAS, CORE_SCHEMAS, OPTIONAL_SCHEMAS
+from tenderclock.schemas import ALL_SCHEMAS, OPTIONAL_SCHEMAS
 
 
 class Tables:
@@ -84,11 +84,6 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     return conform(df, name)
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty frame with the declared schema of ``name``."""
-    return spark.createDataFrame([], ALL_SCHEMAS[name])
-
-
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """The twelve core tables under ``root``, and each optional table found there."""
     return Tables(spark, root)
