@@ -98,10 +98,18 @@ def payload_elements(payloads: DataFrame) -> DataFrame:
     return elements_of(judge(payloads))
 
 
-def elements_of(judged: DataFrame) -> DataFrame:
-    """One row per element of judged payloads (see :func:`judge`)."""
-    exploded = judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
-                             F.posexplode("items").alias("position", "item"))
+def elements_of(judged: DataFrame, accepted_only: bool = False) -> DataFrame:
+    """One row per element of judged payloads (see :func:`judge`).
+
+    With ``accepted_only`` the verdict gates the explode itself rather than a
+    filter.  The outer explode, followed by a filter on its own output, keeps
+    Spark from inferring a non-empty-array filter: either filter would be
+    pushed below the parse and make Spark parse every body twice.
+    """
+    items = F.when(F.col("accepted"), F.col("items")) if accepted_only else F.col("items")
+    exploded = (judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
+                              F.posexplode_outer(items).alias("position", "item"))
+                .filter(F.col("position").isNotNull()))
     is_object = F.col("item.keys").isNotNull()
     fields = [F.when(is_object, F.col("item.f")[k]).alias(k) for k in TEXT_FIELDS]
     return exploded.select(
@@ -144,7 +152,7 @@ def loaded_events(payloads: DataFrame) -> DataFrame:
 
 def loaded_events_of(judged: DataFrame) -> DataFrame:
     """Events of the accepted payloads among judged ones, with their times."""
-    return with_event_times(elements_of(judged.filter(F.col("accepted"))))
+    return with_event_times(elements_of(judged, accepted_only=True))
 
 
 def client_event_load(payloads: DataFrame) -> DataFrame:
