@@ -403,6 +403,11 @@ def calendar_feed_all_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _json_nested(feed.calendar_feed_all_viewers(tables_at(spark, sf_dir), P))
 
 
+def calendar_counts_all_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every organisation's calendar heat-map: merged tasks in the window per day and status."""
+    return feed.calendar_counts_all_viewers(tables_at(spark, sf_dir), P)
+
+
 def procedure_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per procedure, the nested feed document of viewer 1 as JSON text."""
     docs = feed.procedure_document(tables_at(spark, sf_dir), P)

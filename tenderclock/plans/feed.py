@@ -236,10 +236,9 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
     })
 
 
-def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every organisation's deadline feed at once: ``viewer_id`` plus the 43 feed columns.
+def merged_tasks_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's eligible tasks after the collapse and the per-viewer dedupe.
 
-    Equal, for each viewer, to :func:`calendar_feed` with that ``viewer_id``.
     Participation in a procedure comes from the procedure-participants table
     joined on (procedure, viewer), and the dedupe is partitioned by viewer.
     """
@@ -260,7 +259,27 @@ def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_P
     w = Window.partitionBy("viewer_id", *dedupe.MERGE_KEY).orderBy(F.col("id").asc())
     merged = (dedupe.with_merge_key(collapsed).withColumn("merge_rank", F.row_number().over(w))
               .filter(F.col("merge_rank") == 1).drop("merge_rank", "is_completed"))
-    merged = ops.with_status(merged, params)
+    return ops.with_status(merged, params)
+
+
+def calendar_counts_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's calendar heat-map in one pass.
+
+    Per viewer, business day and status: the number of merged, eligible tasks
+    due in the window.  For each viewer it equals the single-viewer heat-map.
+    """
+    windowed = ops.date_window(merged_tasks_all_viewers(tables, params), params)
+    day = clock.business_day(F.col("date"), params).alias("sorting_day")
+    return (windowed.groupBy("viewer_id", day, "status")
+            .agg(F.count(F.lit(1)).alias("tasks")))
+
+
+def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's deadline feed at once: ``viewer_id`` plus the 43 feed columns.
+
+    Equal, for each viewer, to :func:`calendar_feed` with that ``viewer_id``.
+    """
+    merged = merged_tasks_all_viewers(tables, params)
     stepped = steps.attach_step(merged, tables.procedure_steps, tables.vocab_procedure_steps,
                                 tables.lot_subprocedures, tables.vocab_lot_statuses)
     labelled = steps.label_override(stepped, tables.vocab_procedure_steps_custom)

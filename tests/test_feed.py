@@ -54,3 +54,14 @@ def test_feed_plan_has_no_nested_loop_product_or_python(tables):
 def test_feed_dates_lie_in_the_window(tables):
     dates = [r[0] for r in feed.calendar_feed(tables).select("date").collect()]
     assert all("2024-11-26T00:00:00.000" < d <= "2025-05-03T00:00:00.000+00:00" for d in dates)
+
+
+@pytest.mark.parametrize("viewer", [1, 2])
+def test_all_viewers_counts_equal_single_viewer_counts(tables, viewer):
+    from tenderclock.plans import reports
+    params = dataclasses.replace(DEFAULT_PARAMS, viewer_id=viewer)
+    single = reports.viewer_calendar_counts(tables, params)
+    every = feed.calendar_counts_all_viewers(tables, DEFAULT_PARAMS)
+    mine = every.filter(F.col("viewer_id") == viewer).drop("viewer_id")
+    assert spark_rows(single) == spark_rows(mine)
+    assert spark_rows(single)
