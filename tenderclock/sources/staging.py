@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,23 @@ from tenderclock.schemas import CORE_SCHEMAS
 from tenderclock.sources.tables import read_table
 
 
+def stage_table(spark: SparkSession, source: str, stage_root: str, name: str) -> tuple[str, int]:
+    """Copy one table to ``<stage_root>/<name>``, replacing it; return its row count."""
+    path = f"{stage_root.rstrip('/')}/{name}"
+    written = Observation(f"staged_{name}")
+    (read_table(spark, source, name).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(path))
+    return name, written.get["rows"]
+
+
 def stage_tables(spark: SparkSession, source: str, stage_root: str,
-                 names: tuple[str, ...] = tuple(CORE_SCHEMAS)) -> DataFrame:
+                 names: tuple[str, ...] = tuple(CORE_SCHEMAS), concurrency: int = 4) -> DataFrame:
     """Copy each table, under its declared schema, to ``<stage_root>/<name>``.
 
-    A rerun replaces the staged copies.  Returns one row per table with the
-    number of rows written, counted by an observation on the write itself.
+    A rerun replaces the staged copies.  Tables are staged as concurrent
+    Spark jobs (each table is independent), and each returns the number of
+    rows written, counted by an observation on the write itself.
     """
-    counts = []
-    for name in names:
-        path = f"{stage_root.rstrip('/')}/{name}"
-        written = Observation(f"staged_{name}")
-        (read_table(spark, source, name).observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(path))
-        counts.append((name, written.get["rows"]))
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(names)))) as pool:
+        counts = list(pool.map(lambda n: stage_table(spark, source, stage_root, n), names))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
