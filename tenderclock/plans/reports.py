@@ -88,9 +88,10 @@ def viewer_calendar_counts(tables: Tables, params: CalendarParams = DEFAULT_PARA
 def keyword_index(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
     """Normalised keyword -> procedure -> number of distinct live tasks carrying it."""
     keyed = ops.with_search_keywords(ops.with_registry_numbers(deadline_tasks(tables, params)))
-    words = (keyed.select("id", "procedure_id", F.explode("search_keywords").alias("raw"))
-             .select("id", "procedure_id", numbers.normalise_keyword(F.col("raw")).alias("keyword"))
-             .filter(F.col("keyword") != ""))
+    normalised = F.filter(F.transform("search_keywords", numbers.normalise_keyword),
+                          lambda k: k != F.lit(""))
+    words = (keyed.select("id", "procedure_id", F.explode_outer(normalised).alias("keyword"))
+             .filter(F.col("keyword").isNotNull()))
     return (words.groupBy("keyword", "procedure_id")
             .agg(F.countDistinct("id").alias("tasks")))
 
