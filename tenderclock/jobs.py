@@ -354,9 +354,7 @@ def duplicate_task_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = tables_at(spark, sf_dir)
-    work_root(spark)
-    return reports.order_feed(t, P)
+    return reports.order_feed(tables_at(spark, sf_dir), P)
 
 
 def overdue_task_report(spark: SparkSession, sf_dir: str) -> DataFrame:

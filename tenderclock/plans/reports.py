@@ -7,13 +7,14 @@ group-bys, so a hot procedure or organizer never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderclock.functions import clock, numbers
 from tenderclock.operators import dedupe, steps, tasks as ops
 from tenderclock.params import DEFAULT_PARAMS, CalendarParams
 from tenderclock.plans.feed import merged_tasks
+from tenderclock.session import work_root
 from tenderclock.sources.tables import Tables
 
 PERCENTILE_ACCURACY = 10000
@@ -107,7 +108,7 @@ def protocol_publication_backlog(protocol: DataFrame) -> DataFrame:
         F.count(F.when(label == numbers.AWAITING_LABEL, 1)).alias("awaiting"))
 
 
-def order_positions(df: DataFrame, order: list, work_dir: str | None = None) -> DataFrame:
+def order_positions(df: DataFrame, order: list) -> DataFrame:
     """Sort ``df`` and number its rows 1, 2, ... without gaps, at any scale.
 
     The sort range-partitions the data; each row gets its rank inside its
@@ -116,6 +117,7 @@ def order_positions(df: DataFrame, order: list, work_dir: str | None = None) ->
     broadcast with a proven size bound.  The sorted frame is checkpointed so
     that both passes see the same partitions.
     """
+    work_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("row_in_part", F.monotonically_increasing_id())
     sorted_df = sorted_df.withColumn("part", F.spark_partition_id()).checkpoint()
     counts = sorted_df.groupBy("part").agg(F.count(F.lit(1)).alias("n"),
@@ -129,7 +131,6 @@ def order_positions(df: DataFrame, order: list, work_dir: str | None = None) ->
 
 
 def _ordered_all(col: str):
-    from pyspark.sql import Window
     return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -65,3 +65,14 @@ def test_all_viewers_counts_equal_single_viewer_counts(tables, viewer):
     mine = every.filter(F.col("viewer_id") == viewer).drop("viewer_id")
     assert spark_rows(single) == spark_rows(mine)
     assert spark_rows(single)
+
+
+def test_dedupe_limits_each_key_before_its_shuffle(tables):
+    plan = feed.merged_tasks(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_window_test_reaches_the_task_scan(tables):
+    plan = feed.calendar_feed(tables)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "calendar_todos" in line and "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(date" in line and "LessThan(date" in line for line in scans)
