@@ -1,6 +1,6 @@
 """Deadline clocks: business time, task status, overdue days and ISO text.
 
-Two clocks are deliberately mixed, as in the original service: due instants
+Two clocks are deliberately mixed: due instants
 are moved to business time by a fixed offset, while "today" and "tomorrow"
 follow the session zone.  A task due at 21:30 UTC is therefore already
 ``upcoming`` at 23:00 UTC under a UTC session.
@@ -19,8 +19,8 @@ ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 DONE, UPCOMING, CURRENT, OVERDUE = "done", "upcoming", "current", "overdue"
 TRADING_LOT_STATUSES = (2, 12)
 ALWAYS_CURRENT_LOT_STATUS = 5
-# Fixed time printed for tasks without a time of day; it keeps the original's
-# visible value (23:23:59.999) exactly.
+# Fixed time printed for tasks without a time of day (23:23:59.999); it is part of
+# the published sort text and is kept exactly.
 NO_TIME_CLOCK = "23:23:59.999"
 
 
@@ -91,9 +91,9 @@ def until_millis(ts: Column, bound: dt.datetime) -> Column:
 def in_window(ts: Column, params: CalendarParams) -> Column:
     """The feed window ``(date_from, date_to]`` at millisecond precision.
 
-    The original compared formatted text ending in ``+00:00`` with bounds
-    ending in ``Z``, so a task exactly on a bound sorts below it: the lower
-    bound is exclusive and the upper inclusive.
+    The window is defined on formatted text: dates ending in ``+00:00`` are
+    compared with bounds ending in ``Z``, so a task exactly on a bound sorts
+    below it.  The lower bound is therefore exclusive and the upper inclusive.
     """
     return after_millis(ts, params.date_from) & until_millis(ts, params.date_to)
 

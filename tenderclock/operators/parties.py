@@ -113,7 +113,7 @@ def procedure_flags(procedures: DataFrame, viewer_id: int) -> DataFrame:
 def participating_procedures(lots: DataFrame, lot_customers: DataFrame, viewer_id: int) -> DataFrame:
     """Distinct procedure ids where some lot lists the viewer as customer or affiliate.
 
-    Superseded lots and links count, as in the original participation test.
+    Superseded lots and links count: participation covers every link ever recorded.
     """
     hits = lot_customers.filter((F.col("customer_id") == viewer_id)
                                 | (F.col("affiliate") == viewer_id)).select("lot_id")

@@ -1,8 +1,8 @@
 """Parameters of a calendar computation.
 
-The original service hard-coded the viewer, the clock and the reporting
-window; here they are explicit so that any organisation and any instant can be
-computed, and so that results are reproducible.
+A calendar depends on a viewer, a clock and a reporting window.  They are
+explicit parameters so that any organisation and any instant can be computed,
+and so that results are reproducible.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ The source database ships no DDL, so the column types are declared here once
 and every read applies them; nothing is inferred.  The first twelve tables are
 always present.  The last six (marked optional) enrich the feed when a
 deployment has them; when absent the feed treats them as empty tables, which is
-what the original left joins and ``EXISTS`` tests would see.
+what left joins and existence tests against an empty table give.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ against the twelve event keys.  Two readings are kept apart:
 
 * the client's strict verdict: one bad element rejects the whole payload
   (a missing key, a null or non-integer ``id``/``lot_number``, a malformed
-  ``date``), exactly as the mobile client loses the whole feed;
+  ``date``), as a strict client loses the whole feed;
 * the lenient ingest: every element of every readable array becomes a row,
   with nulls where a value is missing or unreadable.
 """
