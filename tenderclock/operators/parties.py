@@ -164,15 +164,24 @@ def active_features(grants: DataFrame, features: DataFrame, name: str,
             .select("contragent_id", "feature_id", "actual", "date_begin", "date_end"))
 
 
+def with_feature_flag(df: DataFrame, active: DataFrame | None) -> DataFrame:
+    """Add ``organizer_has_feature`` (never null): the organizer holds an ``active`` grant.
+
+    Holders are distinct organisations, so the join never multiplies rows.
+    """
+    if active is None:
+        return df.withColumn("organizer_has_feature", F.lit(False))
+    holders = (active.select(F.col("contragent_id").alias("organizer_contragent_id")).distinct()
+               .withColumn("feature_hit", F.lit(True)))
+    return (df.join(holders, "organizer_contragent_id", "left")
+            .withColumn("organizer_has_feature", F.coalesce("feature_hit", F.lit(False)))
+            .drop("feature_hit"))
+
+
 def organizer_has_feature(procedures: DataFrame, active: DataFrame | None) -> DataFrame:
     """Per procedure, never null: its organizer holds one of the ``active`` grants."""
     ids = procedures.select(F.col("id"), F.col("organizer_contragent_id"))
-    if active is None:
-        return ids.select("id", F.lit(False).alias("organizer_has_feature"))
-    holders = (active.select(F.col("contragent_id").alias("organizer_contragent_id")).distinct()
-               .withColumn("hit", F.lit(True)))
-    return (ids.join(holders, "organizer_contragent_id", "left")
-            .select("id", F.coalesce("hit", F.lit(False)).alias("organizer_has_feature")))
+    return with_feature_flag(ids, active).select("id", "organizer_has_feature")
 
 
 def organizer_view(contragents: DataFrame) -> DataFrame:

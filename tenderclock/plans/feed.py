@@ -93,27 +93,41 @@ def procedure_document(tables: Tables, params: CalendarParams = DEFAULT_PARAMS)
     return out.select("id", document_struct(F.col("participates")).alias("procedure"))
 
 
+def with_protocol_status(df: DataFrame, tables: Tables) -> DataFrame:
+    """Add the procedure's current protocol publish status (null without its table)."""
+    if tables.procedure_stats is None:
+        return df.withColumn("current_protocol_oos_publish_status", F.lit(None).cast("int"))
+    stats = tables.procedure_stats.select("procedure_id", "current_protocol_oos_publish_status")
+    return df.join(stats, "procedure_id", "left")
+
+
 def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
                    viewer_only: bool = True) -> DataFrame:
-    """Procedure attributes keyed by ``procedure_id``, restricted to what the viewer may see."""
+    """Procedure attributes keyed by ``procedure_id``.
+
+    With ``viewer_only`` it also carries the viewer's nested document and
+    keeps only procedures the viewer organises or buys under.
+    """
     proc_entries = rollup.filter(F.col("grain") == parties.PROCEDURE_GRAIN).select(
         "procedure_id", F.col("customers").alias("procedure_customers"),
         F.col("is_user_customer").alias("procedure_is_user_customer"))
-    flags = parties.procedure_flags(tables.procedures, params.viewer_id).withColumnRenamed(
-        "id", "procedure_id")
-    doc = procedure_document(tables, params).withColumnRenamed("id", "procedure_id")
-    side = (ops.procedure_view(tables.procedures)
-            .join(flags, "procedure_id", "left")
+    procs = ops.procedure_view(tables.procedures).withColumns({
+        "is_user_organizer": F.col("organizer_contragent_id") == F.lit(params.viewer_id),
+        "archived": F.col("date_archived").isNotNull()})
+    side = (procs.filter(F.col("procedure_actual").eqNullSafe(True))
+            .join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
             .join(ops.lot_counts(tables.lots), "procedure_id", "left")
-            .join(proc_entries, "procedure_id", "left")
-            .join(doc, "procedure_id", "left"))
-    side = parties.attach_organizer(side, tables.contragents, tables.users)
-    side = ops.with_registry_numbers(side)
-    side = side.filter(F.col("procedure_actual").eqNullSafe(True))
-    side = side.join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
+            .join(proc_entries, "procedure_id", "left"))
+    side = with_protocol_status(side, tables)
+    side = parties.with_feature_flag(side, active_grants(tables, params))
+    side = ops.with_registry_numbers(parties.attach_organizer(side, tables.contragents, tables.users))
     if viewer_only:
         side = side.filter(F.col("is_user_organizer").eqNullSafe(True)
                            | F.col("procedure_is_user_customer").eqNullSafe(True))
+        particip = parties.viewer_participates(tables.procedures, tables.lots, tables.lot_customers,
+                                               params.viewer_id).withColumnRenamed("id", "procedure_id")
+        side = side.join(particip, "procedure_id", "left").withColumn(
+            "procedure", document_struct(F.col("participates"), "procedure_id"))
     return side
 
 
@@ -215,7 +229,7 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
     """
     rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
                                      params.viewer_id)
-    side = procedure_side(tables, params, rollup, viewer_only=False).drop("procedure")
+    side = procedure_side(tables, params, rollup, viewer_only=False)
     typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
     joined = (typed.join(side, "procedure_id", "inner")
               .join(lot_side(tables, rollup), "lot_id", "inner"))
@@ -245,14 +259,7 @@ def merged_tasks_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PA
     paired = ops.role_visibility(all_viewers_tasks(tables, params))
     participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
         "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
-    base = procedure_document_base(tables, params).select(
-        F.col("id").alias("procedure_id"), "organizer_has_feature", "date_published", "features",
-        "send_to_oos", "oos_publish_status", "oos_cancel_status", "is_223_fz", "version",
-        "with_proc_consideration", "with_applic_consideration", "with_applic_correction",
-        "application_stages", "current_protocol_oos_publish_status")
-    keep = [c for c in paired.columns if c not in base.columns or c == "procedure_id"]
-    documented = (paired.select(*keep).join(base, "procedure_id", "left")
-                  .join(participants, ["procedure_id", "viewer_id"], "left"))
+    documented = paired.join(participants, ["procedure_id", "viewer_id"], "left")
     documented = documented.withColumn("procedure", document_struct(
         F.coalesce(F.col("participates"), F.lit(False)), "procedure_id"))
     collapsed = ops.collapse_lot_number(documented)
