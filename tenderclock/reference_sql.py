@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = ("operators", "plans", "sources")
+_FOLDERS = ("operators", "plans", "sources", "streaming")
 
 
 def reference_sql_names() -> list[str]:
