@@ -1,12 +1,13 @@
 """A stored table of each viewer's current events, merged by upserts.
 
-The store is a folder of versions plus a one-row pointer to the current one.
-An upsert unions the current version with the new events, keeps the latest
-version of every (viewer, event id), writes that as a new version and then
-moves the pointer, so a failed upsert leaves the previous version current.
-"Latest" is an order on the payload (``fetched_at``, then ``payload_id``) and
-the element position, so applying payloads in any order, or twice, gives the
-same table.
+The store is hash-bucketed on ``viewer_id``.  A small manifest (one row per
+bucket) names the folder holding each bucket's current rows.  An upsert reads
+only the buckets its events touch, keeps the latest version of every
+(viewer, event id) there, writes those buckets as a new version and then
+replaces the manifest, so untouched buckets are never rewritten and a failed
+upsert leaves the previous manifest current.  "Latest" is an order on the
+payload (``fetched_at``, then ``payload_id``) and the element position, so
+applying payloads in any order, or twice, gives the same table.
 """
 
 from __future__ import annotations
@@ -14,27 +15,40 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STORE_COLUMNS = ("viewer_id", "id", "payload_id", "fetched_at", "position", "name", "event_ts",
                  "lot_number", "status")
 STORE_SCHEMA = ("viewer_id bigint, id bigint, payload_id bigint, fetched_at timestamp, "
                 "position int, name string, event_ts timestamp, lot_number int, status string")
+STORE_BUCKETS = 64
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
+def bucket_of(viewer_id: Column, buckets: int = STORE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(viewer_id), F.lit(buckets)).cast("int")
+
+
+def read_manifest(spark: SparkSession, store: str) -> dict[int, str]:
+    """Bucket -> folder of its current rows; at most one row per bucket."""
     try:
-        row = spark.read.schema("path string").json(f"{store}/_current").first()
+        rows = spark.read.schema("bucket int, path string").json(f"{store}/_manifest").collect()
     except AnalysisException:
-        return None
-    return None if row is None else row["path"]
+        return {}
+    return {r["bucket"]: r["path"] for r in rows}
+
+
+def _read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return (spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(*paths))
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current version of the store, or ``None`` before the first upsert."""
-    path = current_version(spark, store)
-    return None if path is None else spark.read.schema(STORE_SCHEMA).parquet(path)
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current rows of the store (empty before the first upsert)."""
+    manifest = read_manifest(spark, store)
+    if not manifest:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return _read_paths(spark, sorted(manifest.values()))
 
 
 def keep_latest(events: DataFrame) -> DataFrame:
@@ -49,13 +63,22 @@ def keep_latest(events: DataFrame) -> DataFrame:
             .filter(F.col("version_rank") == 1).drop("version_rank"))
 
 
-def upsert_events(spark: SparkSession, store: str, events: DataFrame) -> DataFrame:
-    """Merge ``events`` into the store keyed by (viewer_id, id) and return the new version."""
-    new = events.filter(F.col("id").isNotNull()).select(*STORE_COLUMNS)
-    current = read_store(spark, store)
-    merged = keep_latest(new if current is None else current.unionByName(new))
-    path = f"{store}/versions/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").json(
-        f"{store}/_current")
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+def upsert_events(spark: SparkSession, store: str, events: DataFrame,
+                  buckets: int = STORE_BUCKETS) -> DataFrame:
+    """Merge ``events`` into the store keyed by (viewer_id, id) and return the store."""
+    new = (events.filter(F.col("id").isNotNull()).select(*STORE_COLUMNS)
+           .withColumn("bucket", bucket_of(F.col("viewer_id"), buckets)))
+    touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+    manifest = read_manifest(spark, store)
+    if touched:
+        old = [manifest[b] for b in touched if b in manifest]
+        merged = new
+        if old:
+            current = _read_paths(spark, old).withColumn("bucket", bucket_of(F.col("viewer_id"), buckets))
+            merged = current.unionByName(new)
+        version = f"{store}/versions/{uuid.uuid4().hex}"
+        keep_latest(merged).write.partitionBy("bucket").parquet(version)
+        manifest = {**manifest, **{b: f"{version}/bucket={b}" for b in touched}}
+        (spark.createDataFrame(sorted(manifest.items()), "bucket int, path string").coalesce(1)
+         .write.mode("overwrite").json(f"{store}/_manifest"))
+    return read_store(spark, store)

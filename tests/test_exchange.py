@@ -108,3 +108,16 @@ def test_event_store_ignores_order_and_repeats(spark):
     assert spark_rows(one) == spark_rows(other)
     keys = one.groupBy("viewer_id", "id").count()
     assert keys.filter(F.col("count") > 1).count() == 0
+
+
+def test_event_store_upsert_rewrites_only_touched_buckets(spark):
+    use_session_zone(spark, DEFAULT_PARAMS)
+    events = pl.loaded_events(read_table(spark, data_dir("odd"), "feed_payloads"))
+    root = tempfile.mkdtemp(prefix="store-buckets-")
+    store.upsert_events(spark, root, events)
+    before = store.read_manifest(spark, root)
+    one_viewer = events.filter(F.col("viewer_id") == events.select(F.min("viewer_id")).first()[0])
+    store.upsert_events(spark, root, one_viewer)
+    after = store.read_manifest(spark, root)
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and set(after) == set(before)
