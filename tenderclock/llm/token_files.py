@@ -30,31 +30,55 @@ class Encoder:
 
     Such tokenizers never join a word to what stands before the single space in
     front of it, so a text may be cut there and its parts encoded on their own.
+    New words are encoded many at a time, with tabs between them.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, limit: int = 700_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.parts = WordTable(self._ids, 100_000)
-        self.words = WordTable(self._word, 300_000)
+        self.limit = limit
+        self.parts = WordTable(self._ids, 50_000)
+        self.words: dict[str, bytes | None] = {}  # None: white space touches the space before it
+        self.tab = self._ids("\t")
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes | None:
-        """The ids of a space and ``word``; None if more white space touches that space."""
-        return None if not word or word[0].isspace() or word[-1].isspace() else self._ids(" " + word)
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str], at_once: int = 200) -> None:
+        """Encode each of the words behind a space, unless it is known."""
+        new = words - self.words.keys()
+        if len(self.words) + len(new) > self.limit:
+            self.words, new = {}, words
+        plain = []
+        for word in new:
+            if not word or word[0].isspace() or word[-1].isspace():
+                self.words[word] = None
+            elif "\t" in word:
+                self.words[word] = self._ids(" " + word)
+            else:
+                plain.append(word)
+        tab = np.frombuffer(self.tab, "<u4")[0]
+        for start in range(0, len(plain), at_once):
+            part = plain[start:start + at_once]
+            ids = self._ids(f" {'\t '.join(part)}\t")
+            begin = 0
+            for word, end in zip(part, (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == tab)).tolist(), strict=True):
+                self.words[word] = ids[begin:end]
+                begin = end + 4
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        split = [(t or "").split(" ") for t in texts]
+        self._learn({word for words in split for word in words[1:]})
+        return [self._join(text, words) if text else b"" for text, words in zip(texts, split)]
+
+    def _join(self, text: str, words: list[str]) -> bytes:
+        if words[0] and not words[0][-1].isspace():
             try:
-                return self.parts[first] + b"".join(map(self.words.__getitem__, rest))
+                return self.parts[words[0]] + b"".join(map(self.words.__getitem__, words[1:]))
             except TypeError:
                 pass
         return b"".join(map(self.parts.__getitem__, BEFORE_WORD.split(text)))
@@ -69,7 +93,7 @@ def _encode(key: str, shipped, end_id: int, rows: int = 1000):
         for batch in batches:
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
-                found = [encoder.encode(t.as_py()) + end for t in part.column(1)]
+                found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
                 count = np.array([len(f) // 4 for f in found], np.int64)
                 ends = np.cumsum(count)
                 ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
