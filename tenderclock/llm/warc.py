@@ -174,9 +174,12 @@ def read_archives(spark: SparkSession, index: DataFrame, folder: str) -> DataFra
                         yield pd.DataFrame(map(_parsed, parse_records(body)), columns=[
                             "record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
-    places = index.select("bundle").distinct().mapInPandas(
+    bundles = index.select("bundle").distinct()
+    count = max(1, bundles.count())
+    # a row here stands for a whole file or frame, so the rows' own size must not decide the number of tasks
+    places = bundles.repartition(-(-count // 16), "bundle").mapInPandas(
         frames, "bundle string, frame_start long, frame_bytes long")
-    return places.repartition("bundle", "frame_start").mapInPandas(
+    return places.repartition(count, "bundle", "frame_start").mapInPandas(
         read, "record_id string, record_type string, refers_to string, payload_bytes long, "
               "payload_digest string, payload binary")
 
