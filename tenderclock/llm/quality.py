@@ -57,7 +57,7 @@ def passages(texts: list[str | None], words: int = 120) -> tuple[np.ndarray, np.
     owner = np.repeat(begin, length) + place // words
     total = int(count.sum())
     found = np.bincount(owner * SHAPES + seen, minlength=total * SHAPES).reshape(total, SHAPES).astype(np.float32)
-    return np.sqrt(found / np.maximum(1, found.sum(axis=1, keepdims=True))), begin
+    return np.sqrt(found / (found.sum(axis=1, keepdims=True) + 20)), begin
 
 
 class AttentionModel:
