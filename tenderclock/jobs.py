@@ -10,6 +10,8 @@ write under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tenderclock.params import DEFAULT_PARAMS as P
 from tenderclock.plans import client, feed, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
 from tenderclock.sources import export, payloads as pl, staging
-from tenderclock.sources.tables import Tables, load_tables, read_table, spread
+from tenderclock.sources.tables import Tables, load_tables, read_table
 from tenderclock.streaming import ingest, store
 
 
@@ -30,9 +32,10 @@ def tables_at(spark: SparkSession, sf_dir: str) -> Tables:
 
 
 def _payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetched payloads, spread over the cores since parsing them is CPU-bound."""
+    """Fetched payloads; of a key that a JSON object repeats, the last value counts."""
     use_session_zone(spark, P)
-    return spread(read_table(spark, sf_dir, "feed_payloads"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, sf_dir, "feed_payloads")
 
 
 def _lot_status(t: Tables) -> DataFrame:
@@ -414,17 +417,22 @@ def procedure_document(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---- incremental ingest and the event store -------------------------------------------------
 
+def _kept_at(spark: SparkSession, label: str, sf_dir: str) -> str:
+    """A folder that every run over the same tables finds again."""
+    return f"{work_root(spark)}/{label}/{hashlib.sha1(sf_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def streaming_event_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the payload table into a typed event table under a fresh run folder."""
-    use_session_zone(spark, P)
-    run = new_run_dir(spark, "payload-stream")
-    return ingest.run_ingest(spark, sf_dir, f"{run}/sink", f"{run}/checkpoint",
-                             file_pattern="feed_payloads.parquet")
+    """Stream the payload table into a typed event table; a later call takes up new files only."""
+    _payloads(spark, sf_dir)
+    kept = _kept_at(spark, "payload-stream", sf_dir)
+    return ingest.run_ingest(spark, f"{sf_dir.rstrip('/')}/{{feed_payloads}}.parquet", f"{kept}/sink",
+                             f"{kept}/checkpoint", files_per_batch=64)
 
 
 def event_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert every loaded event into a fresh per-viewer event store and return it."""
+    """Upsert every loaded event into the event store kept for these tables and return it."""
     events = pl.loaded_events(_payloads(spark, sf_dir))
-    stored = store.upsert_events(spark, new_run_dir(spark, "event-store"), events)
+    stored = store.upsert_events(spark, _kept_at(spark, "event-store", sf_dir), events)
     return stored.select("viewer_id", "id", "payload_id", "fetched_at", "name", "event_ts",
                          "lot_number", "status")

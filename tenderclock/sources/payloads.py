@@ -1,8 +1,8 @@
 """Reading fetched feed payloads: JSON arrays of feed events.
 
-Each payload body is parsed on the executors with Spark's JSON functions.  The
-top level is read as an array of raw element texts, then each element is read
-against the twelve event keys.  Two readings are kept apart:
+Each payload body is parsed on the executors into JSON variants, which keep the
+type of every value, and each element is read against the twelve event keys.
+Two readings are kept apart:
 
 * the client's strict verdict: one bad element rejects the whole payload
   (a missing key, a null or non-integer ``id``/``lot_number``, a malformed
@@ -13,9 +13,11 @@ against the twelve event keys.  Two readings are kept apart:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tenderclock.functions import clock
 
@@ -23,9 +25,8 @@ EVENT_KEYS = ("id", "name", "date", "event_full_number", "lot_number", "lot_name
               "organizer_name", "organizer_inn", "organizer_kpp", "organizer_ogrn",
               "user_fullname", "status")
 TEXT_FIELDS = tuple(k for k in EVENT_KEYS if k not in ("id", "lot_number"))
-ELEMENT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in EVENT_KEYS])
-INTEGER_TEXT = r"^-?[0-9]+$"
-JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def integer_value(text: Column, dtype: str = "bigint") -> Column:
@@ -34,40 +35,50 @@ def integer_value(text: Column, dtype: str = "bigint") -> Column:
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``element_count`` and ``elements`` (raw texts) for bodies that are JSON arrays.
+    """Add ``element_count`` and ``elements`` (variants) for bodies that are one JSON array.
 
-    A body is an array when, without surrounding JSON white space, it starts
-    with ``[``, ends with ``]`` and parses; a bare object (which the array
-    reader would wrap) and a cut-off body both fail.
+    A JSON reader stops at the end of the first value and would accept what
+    follows it.  So the body is read inside an outer array, where a second value
+    would be a second element, and as the only key of an object, where anything
+    else that follows is an error.  Both must succeed.
     """
-    trimmed = payloads.withColumn("trimmed", F.regexp_replace(F.col("body"), JSON_SPACE, ""))
-    raw = trimmed.withColumn("raw_elements",
-                             F.from_json(F.col("trimmed"), T.ArrayType(T.StringType())))
-    is_array = (F.col("trimmed").startswith("[") & F.col("trimmed").endswith("]")
-                & F.col("raw_elements").isNotNull())
-    elements = F.when(is_array, F.col("raw_elements"))
-    return raw.select(*payloads.columns, elements.alias("elements"),
-                      F.when(is_array, F.size("raw_elements")).cast("int").alias("element_count"))
+    def wrapped(before: str, after: str, schema: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), F.col("body"), F.lit(after)), schema, STRICT_JSON)
+
+    alone = wrapped("[", "]", "array<array<variant>>")
+    keyed = wrapped('{"v":', "}", "struct<v: array<variant>>")
+    read = payloads.withColumn("alone", alone).withColumn("elements", keyed["v"])
+    is_array = (F.size("alone") == 1) & F.col("alone")[0].isNotNull() & F.col("elements").isNotNull()
+    return read.select(*payloads.columns, F.when(is_array, F.col("elements")).alias("elements"),
+                       F.when(is_array, F.size("elements")).cast("int").alias("element_count"))
 
 
-def _read_element(raw: Column) -> Column:
-    """One element read once: its raw text, its keys (null unless an object) and fields."""
-    return F.struct(raw.alias("raw"), F.json_object_keys(raw).alias("keys"),
-                    F.from_json(raw, ELEMENT_SCHEMA).alias("f"))
+def _read_element(element: Column) -> Column:
+    """One element read once: whether it is an object, whether it has every key, and its fields.
+
+    ``id`` and ``lot_number`` are texts of a JSON integer or a JSON string, else null.
+    """
+    def text(key: str) -> Column:
+        value = F.try_variant_get(element, f"$.{key}", "string")
+        if key in TEXT_FIELDS:
+            return value.alias(key)
+        kind = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
+        return F.when(kind.isin("BIGINT", "STRING"), value).alias(key)
+
+    has_keys = reduce(and_, [F.try_variant_get(element, f"$.{k}", "variant").isNotNull() for k in EVENT_KEYS])
+    return F.struct(F.schema_of_variant(element).startswith("OBJECT").alias("is_object"),
+                    has_keys.alias("has_keys"), F.struct(*map(text, EVENT_KEYS)).alias("f"))
 
 
 def _element_ok(item: Column) -> Column:
-    has_keys = F.lit(True)
-    for key in EVENT_KEYS:
-        has_keys = has_keys & F.array_contains(item["keys"], F.lit(key))
-    return (item["keys"].isNotNull() & has_keys
+    return (item["is_object"] & item["has_keys"]
             & integer_value(item["f"]["id"]).isNotNull()
             & integer_value(item["f"]["lot_number"]).isNotNull()
             & clock.event_instant(item["f"]["date"]).isNotNull())
 
 
 def read_elements(parsed: DataFrame) -> DataFrame:
-    """Replace ``elements`` by ``items``: each element's keys and fields, parsed once."""
+    """Replace ``elements`` by ``items``: each element's fields, parsed once."""
     items = F.transform(F.col("elements"), _read_element)
     return parsed.withColumn("items", items).drop("elements")
 
@@ -110,7 +121,7 @@ def elements_of(judged: DataFrame, accepted_only: bool = False) -> DataFrame:
     exploded = (judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
                               F.posexplode_outer(items).alias("position", "item"))
                 .filter(F.col("position").isNotNull()))
-    is_object = F.col("item.keys").isNotNull()
+    is_object = F.col("item.is_object")
     fields = [F.when(is_object, F.col("item.f")[k]).alias(k) for k in TEXT_FIELDS]
     return exploded.select(
         "payload_id", "viewer_id", "fetched_at", "accepted", F.col("position").cast("int"),
@@ -140,6 +151,16 @@ def with_event_times(events: DataFrame) -> DataFrame:
     return with_ts.withColumns({"event_local": local, "event_day": F.to_date(local)})
 
 
+def days_of(judged: DataFrame) -> DataFrame:
+    """Accepted payloads with at least one event, and ``events``: day, id and name in feed order."""
+    def day(item: Column) -> Column:
+        date = item["f"]["date"]
+        return F.struct(F.to_date(clock.wall_time_text(date)).alias("day"),
+                        integer_value(item["f"]["id"]).alias("id"), item["f"]["name"].alias("name"))
+    return judged.filter(F.col("accepted") & (F.col("element_count") > 0)).select(
+        "payload_id", "viewer_id", F.transform("items", day).alias("events"))
+
+
 LOADED_COLUMNS = ("payload_id", "position", "id", "name", "event_ts", "event_day",
                   "event_full_number", "lot_number", "lot_name", "organizer_name",
                   "organizer_inn", "organizer_kpp", "organizer_ogrn", "user_fullname", "status")

@@ -53,19 +53,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session's parallelism.
-
-    A table stored as a few unsplittable files (one parquet row group each)
-    would otherwise run every map-side operator in a handful of tasks.  Large
-    tables already have at least one split per core, and are left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (never inferred)."""
     return spark.read.schema(ALL_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -23,28 +23,33 @@ STREAM_EVENT_COLUMNS = ("payload_id", "position", "id", "name", "event_ts", "eve
                         "lot_number", "status")
 
 
-def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                   file_pattern: str | None = None) -> DataFrame:
-    """A stream of payload rows from the parquet files under ``source``."""
+def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of payload rows from the parquet files that ``source`` names or holds.
+
+    ``source`` may be a folder, or a pattern such as ``<folder>/{name}.parquet`` that
+    fits a table stored as one file as well as one stored as a folder.
+    """
     reader = spark.readStream.schema(CORE_SCHEMAS["feed_payloads"])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern is not None:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source)
 
 
 def write_batch(sink: str):
-    """The ``foreachBatch`` writer: typed events and rejected payloads of one batch."""
+    """The ``foreachBatch`` writer: judged payloads, their typed events and the rejected ones.
+
+    The batch is parsed once: events and rejections are read from the judged
+    payloads that were written first.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = pl.judge(batch).drop("body").persist()
-        try:
-            events = pl.loaded_events_of(judged).select(*STREAM_EVENT_COLUMNS)
-            events.write.mode("overwrite").parquet(f"{sink}/events/batch_id={batch_id}")
-            rejected = pl.rejected_of(judged)
-            rejected.write.mode("overwrite").parquet(f"{sink}/rejected/batch_id={batch_id}")
-        finally:
-            judged.unpersist()
+        judged = pl.judge(batch).drop("body")
+        path = f"{sink}/judged/batch_id={batch_id}"
+        judged.write.mode("overwrite").parquet(path)
+        judged = batch.sparkSession.read.schema(judged.schema).parquet(path)
+        events = pl.loaded_events_of(judged).select(*STREAM_EVENT_COLUMNS)
+        events.write.mode("overwrite").parquet(f"{sink}/events/batch_id={batch_id}")
+        rejected = pl.rejected_of(judged)
+        rejected.write.mode("overwrite").parquet(f"{sink}/rejected/batch_id={batch_id}")
     return write
 
 
@@ -72,10 +77,9 @@ def rejected_ingest(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-               files_per_batch: int | None = None, file_pattern: str | None = None) -> DataFrame:
+               files_per_batch: int | None = None) -> DataFrame:
     """Ingest every payload file under ``source`` now and return the event table."""
-    query = start_ingest(payload_stream(spark, source, files_per_batch, file_pattern),
-                         sink, checkpoint)
+    query = start_ingest(payload_stream(spark, source, files_per_batch), sink, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,13 +1,14 @@
 """A stored table of each viewer's current events, merged by upserts.
 
-The store is hash-bucketed on ``viewer_id``.  A small manifest (one row per
-bucket) names the folder holding each bucket's current rows.  An upsert reads
-only the buckets its events touch, keeps the latest version of every
-(viewer, event id) there, writes those buckets as a new version and then
-replaces the manifest, so untouched buckets are never rewritten and a failed
-upsert leaves the previous manifest current.  "Latest" is an order on the
-payload (``fetched_at``, then ``payload_id``) and the element position, so
-applying payloads in any order, or twice, gives the same table.
+The store is bucketed on ``viewer_id`` and, within a viewer, on the event id, so
+a busy viewer spreads over several buckets.  A manifest names the folder that
+holds each bucket's current rows.  An upsert reads only the buckets of its
+viewers, keeps the latest version of every (viewer, event id) there and writes
+those buckets anew.  It then adds a manifest of a higher version and never
+touches the older ones, so until the new one is complete the previous one is
+current.  "Latest" is an order on the payload (``fetched_at``, then
+``payload_id``) and the element position, so applying payloads in any order, or
+twice, gives the same table.
 """
 
 from __future__ import annotations
@@ -23,19 +24,35 @@ STORE_COLUMNS = ("viewer_id", "id", "payload_id", "fetched_at", "position", "nam
 STORE_SCHEMA = ("viewer_id bigint, id bigint, payload_id bigint, fetched_at timestamp, "
                 "position int, name string, event_ts timestamp, lot_number int, status string")
 STORE_BUCKETS = 64
+MANIFEST_SCHEMA = "version bigint, buckets int, size int, bucket int, path string"
 
 
-def bucket_of(viewer_id: Column, buckets: int = STORE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(viewer_id), F.lit(buckets)).cast("int")
+def bucket_of(viewer_id: Column, event_id: Column, buckets: int = STORE_BUCKETS, parts: int = 4) -> Column:
+    """One of ``buckets`` buckets; the events of a viewer share ``parts`` of them."""
+    groups = max(1, buckets // parts)
+    return (F.pmod(F.xxhash64(viewer_id), F.lit(groups)) * parts
+            + F.pmod(F.xxhash64(event_id), F.lit(parts))).cast("int")
 
 
-def read_manifest(spark: SparkSession, store: str) -> dict[int, str]:
-    """Bucket -> folder of its current rows; at most one row per bucket."""
+def newest_manifest(spark: SparkSession, store: str) -> list:
+    """The rows of the newest complete manifest, one per bucket; none before the first upsert."""
     try:
-        rows = spark.read.schema("bucket int, path string").json(f"{store}/_manifest").collect()
-    except AnalysisException:
-        return {}
-    return {r["bucket"]: r["path"] for r in rows}
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store}/manifest")
+        newest = rows.groupBy("version").agg(F.count("bucket").alias("n"), F.max("size").alias("size")).orderBy(
+            F.desc("version")).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    complete = [r.version for r in newest if r.version is not None and r.n == r.size]
+    if newest and not complete:
+        raise ValueError(f"no manifest of the event store {store} is complete")
+    return rows.filter(F.col("version") == complete[0]).collect() if complete else []
+
+
+def read_manifest(spark: SparkSession, store: str) -> dict[int, str]:
+    """Bucket -> folder of its current rows."""
+    return {r["bucket"]: r["path"] for r in newest_manifest(spark, store)}
 
 
 def _read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -65,20 +82,25 @@ def keep_latest(events: DataFrame) -> DataFrame:
 
 def upsert_events(spark: SparkSession, store: str, events: DataFrame,
                   buckets: int = STORE_BUCKETS) -> DataFrame:
-    """Merge ``events`` into the store keyed by (viewer_id, id) and return the store."""
-    new = (events.filter(F.col("id").isNotNull()).select(*STORE_COLUMNS)
-           .withColumn("bucket", bucket_of(F.col("viewer_id"), buckets)))
+    """Merge ``events`` into the store keyed by (viewer_id, id) and return the store.
+
+    ``buckets`` counts for a new store only; an existing one keeps its number.
+    """
+    held = newest_manifest(spark, store)
+    buckets, version = (held[0]["buckets"], held[0]["version"] + 1) if held else (buckets, 1)
+    manifest = {r["bucket"]: r["path"] for r in held}
+    run = uuid.uuid4().hex
+    bucket = bucket_of(F.col("viewer_id"), F.col("id"), buckets)
+    (keep_latest(events.filter(F.col("id").isNotNull()).select(*STORE_COLUMNS))
+     .write.parquet(f"{store}/incoming/{run}"))
+    new = _read_paths(spark, [f"{store}/incoming/{run}"]).withColumn("bucket", bucket)
     touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
-    manifest = read_manifest(spark, store)
     if touched:
         old = [manifest[b] for b in touched if b in manifest]
-        merged = new
-        if old:
-            current = _read_paths(spark, old).withColumn("bucket", bucket_of(F.col("viewer_id"), buckets))
-            merged = current.unionByName(new)
-        version = f"{store}/versions/{uuid.uuid4().hex}"
-        keep_latest(merged).write.partitionBy("bucket").parquet(version)
-        manifest = {**manifest, **{b: f"{version}/bucket={b}" for b in touched}}
-        (spark.createDataFrame(sorted(manifest.items()), "bucket int, path string").coalesce(1)
-         .write.mode("overwrite").json(f"{store}/_manifest"))
+        merged = _read_paths(spark, old).withColumn("bucket", bucket).unionByName(new) if old else new
+        path = f"{store}/versions/{run}"
+        keep_latest(merged).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        manifest |= {b: f"{path}/bucket={b}" for b in touched}
+        rows = [(version, buckets, len(manifest), b, p) for b, p in sorted(manifest.items())]
+        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{store}/manifest")
     return read_store(spark, store)

@@ -276,6 +276,17 @@ def test_payload_acceptance_is_all_or_nothing(spark):
                    5: (False, None), 6: (False, 1), 7: (False, 1), 8: (True, 1), 9: (False, 1)}
 
 
+def test_bodies_that_are_not_one_json_array_are_unreadable(spark):
+    """Corrupted bodies made up for this test."""
+    late_id = GOOD.replace('"id":1', '"id":"12\\n"')
+    bodies = [f"[{GOOD}][{GOOD}]", f"[{GOOD}] x]", f"[{GOOD}".replace('"', "'") + "]", "[NaN]", f"[{GOOD}],[{GOOD}]",
+              f"[{GOOD}]" + ',"w":[1]', '["{}"]', f"[{late_id}]", f"[{GOOD.replace('1,', '1.0,', 1)}]"]
+    payloads = _payloads(spark, bodies)
+    out = {r.payload_id: (r.accepted, r.element_count) for r in pl.payload_acceptance(payloads).collect()}
+    assert out == {**{i: (False, None) for i in range(6)}, 6: (False, 1), 7: (False, 1), 8: (False, 1)}
+    assert {r.payload_id for r in pl.ingest_events(payloads).collect()} == {6, 7, 8}
+
+
 def test_ingest_keeps_every_element_with_nulls(spark):
     odd = '{"id":"x","name":5,"lot_number":"3","status":{"a":1}}'
     rows = pl.ingest_events(_payloads(spark, [f"[{GOOD},{odd},7,null]"])).orderBy("position").collect()
