@@ -415,6 +415,37 @@ def procedure_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("id", F.to_json("procedure", export.JSON_OPTIONS).alias("procedure"))
 
 
+def active_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current grants of the feature that lets customers see bids."""
+    t = tables_at(spark, sf_dir)
+    return parties.active_features(t.contragent_features, t.features, P.feature_name, P.as_of)
+
+
+def organizer_has_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per procedure: its organizer holds a current grant of that feature."""
+    return parties.organizer_has_feature(tables_at(spark, sf_dir).procedures, active_features(spark, sf_dir))
+
+
+def label_override(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each typed task's name after the custom step labels, with the label key looked up."""
+    t = tables_at(spark, sf_dir)
+    typed = ops.attach_procedure(ops.attach_task_type(t.calendar_todos, t.vocab_calendar_todo_types), t.procedures)
+    stepped = steps.attach_step(typed, t.procedure_steps, t.vocab_procedure_steps)
+    labelled = steps.label_override(stepped.withColumn("used_key", steps.label_key()), t.vocab_procedure_steps_custom)
+    return labelled.select("id", F.col("used_key").alias("label_key"), "name")
+
+
+def missing_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every key that a table refers to but its target lacks."""
+    return reports.missing_reference_report(tables_at(spark, sf_dir))
+
+
+def publish_feeds_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every organisation's feed as JSON Lines and return the published rows."""
+    rows = feed.published_feeds(tables_at(spark, sf_dir), P)
+    return export.publish_rows(rows, new_run_dir(spark, "published-feeds"), "feed_row")
+
+
 # ---- incremental ingest and the event store -------------------------------------------------
 
 def _kept_at(spark: SparkSession, label: str, sf_dir: str) -> str:

@@ -281,15 +281,28 @@ def calendar_counts_all_viewers(tables: Tables, params: CalendarParams = DEFAULT
             .agg(F.count(F.lit(1)).alias("tasks")))
 
 
-def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every organisation's deadline feed at once: ``viewer_id`` plus the 43 feed columns.
-
-    Equal, for each viewer, to :func:`calendar_feed` with that ``viewer_id``.
-    """
+def feed_rows_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's feed at once, unsorted: ``viewer_id`` plus the 43 feed columns."""
     merged = merged_tasks_all_viewers(tables, params)
     stepped = steps.attach_step(merged, tables.procedure_steps, tables.vocab_procedure_steps,
                                 tables.lot_subprocedures, tables.vocab_lot_statuses)
     labelled = steps.label_override(stepped, tables.vocab_procedure_steps_custom)
     rows = ops.date_window(steps.match_protocols(labelled, tables.protocol), params)
-    rendered = present(rows, params, leading=("viewer_id",))
-    return rendered.orderBy(F.col("viewer_id").asc(), *[F.col(c).asc_nulls_last() for c in FEED_ORDER])
+    return present(rows, params, leading=("viewer_id",))
+
+
+def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every organisation's deadline feed at once: ``viewer_id`` plus the 43 feed columns.
+
+    Equal, for each viewer, to :func:`calendar_feed` with that ``viewer_id``.
+    """
+    return feed_rows_all_viewers(tables, params).orderBy(
+        F.col("viewer_id").asc(), *[F.col(c).asc_nulls_last() for c in FEED_ORDER])
+
+
+def published_feeds(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """``(viewer_id, position, feed_row)``: each feed row as one struct, numbered from 1 in feed order."""
+    rows = feed_rows_all_viewers(tables, params)
+    order = Window.partitionBy("viewer_id").orderBy(*[F.col(c).asc_nulls_last() for c in FEED_ORDER])
+    return rows.select("viewer_id", F.row_number().over(order).cast("bigint").alias("position"),
+                       F.struct(*FEED_COLUMNS).alias("feed_row"))

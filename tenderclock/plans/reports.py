@@ -7,6 +7,8 @@ group-bys, so a hot procedure or organizer never gathers its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,3 +143,39 @@ def order_feed(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataF
              ("sorting_day", "no_time", "order_number", "sorting_date", "lot_id", "id")]
     return order_positions(keyed.select("id", "sorting_day", "no_time", "order_number",
                                         "sorting_date", "lot_id"), order).select("id", "position")
+
+
+#: The columns that name a row of another table, by table.
+REFERENCES = {
+    "calendar_todos": {"type_id": "vocab_calendar_todo_types", "procedure_id": "procedures", "lot_id": "lots",
+                       "procedure_step_id": "procedure_steps"},
+    "procedures": {"organizer_contragent_id": "contragents", "organizer_user_id": "users"},
+    "lots": {"procedure_id": "procedures"},
+    "lot_stats": {"lot_id": "lots"},
+    "lot_customers": {"lot_id": "lots", "customer_id": "contragents", "affiliate": "contragents"},
+    "procedure_steps": {"step_id": "vocab_procedure_steps"},
+    "protocol": {"procedure_id": "procedures", "lot_id": "lots"},
+    "procedure_stats": {"procedure_id": "procedures"},
+    "contragent_features": {"contragent_id": "contragents", "feature_id": "features"},
+}
+
+
+def missing_reference_report(tables: Tables) -> DataFrame:
+    """Keys that a table refers to but their target lacks, with the number of rows holding each.
+
+    Keys are counted before they are compared with the target, so a key that many
+    rows share is one row there.  Optional tables that are absent are skipped, and
+    so are links to them.
+    """
+    found = []
+    for table, links in REFERENCES.items():
+        for column, target in links.items():
+            source, known = getattr(tables, table), getattr(tables, target)
+            if source is None or known is None:
+                continue
+            held = source.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(
+                F.count("*").alias("row_count"))
+            ids = known.select(F.col("pseudo" if target == "vocab_procedure_steps" else "id").alias("key"))
+            found.append(held.join(ids, "key", "left_anti").select(
+                F.lit(f"{table}.{column}").alias("link"), F.col("key").cast("string").alias("missing_key"), "row_count"))
+    return reduce(DataFrame.unionAll, found)
