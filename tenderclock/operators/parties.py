@@ -18,10 +18,12 @@ from tenderclock.functions import clock
 LOT_GRAIN, PROCEDURE_GRAIN = "lot", "procedure"
 
 
-def customer_links(lot_customers: DataFrame, contragents: DataFrame, lots: DataFrame) -> DataFrame:
+def customer_links(lot_customers: DataFrame, contragents: DataFrame, lots: DataFrame,
+                   known_lots: bool = False) -> DataFrame:
     """Current links with their lot's procedure and the customer's identity.
 
     A dangling link (no such organisation) keeps all customer fields null.
+    With ``known_lots``, links of lots that do not exist are dropped.
     """
     links = lot_customers.filter(F.col("actual").eqNullSafe(True)).select("lot_id", "customer_id")
     lot_procs = lots.select(F.col("id").alias("lot_id"), "procedure_id")
@@ -30,7 +32,7 @@ def customer_links(lot_customers: DataFrame, contragents: DataFrame, lots: DataF
         F.coalesce("short_name", "full_name").alias("customer_name"),
         F.col("inn").alias("customer_inn"), F.col("kpp").alias("customer_kpp"),
         F.col("ogrn").alias("customer_ogrn"))
-    return (links.join(lot_procs, "lot_id", "left").join(orgs, "customer_id", "left")
+    return (links.join(lot_procs, "lot_id", "inner" if known_lots else "left").join(orgs, "customer_id", "left")
             .select("lot_id", "procedure_id", F.col("matched_customer_id").alias("customer_id"),
                     "customer_name", "customer_inn", "customer_kpp", "customer_ogrn"))
 
@@ -43,8 +45,7 @@ def customer_rollup(lot_customers: DataFrame, contragents: DataFrame, lots: Data
     customer is the viewer, false when some customer is known and none is the
     viewer, and null when every customer is unknown.
     """
-    links = (customer_links(lot_customers, contragents, lots)
-             .join(lots.select(F.col("id").alias("lot_id")), "lot_id", "left_semi")
+    links = (customer_links(lot_customers, contragents, lots, known_lots=True)
              .select("procedure_id", "lot_id", "customer_id", F.struct(
                  "customer_id", "customer_name", "customer_inn", "customer_kpp",
                  "customer_ogrn").alias("customer")))

@@ -153,11 +153,25 @@ def lot_side(tables: Tables, rollup: DataFrame) -> DataFrame:
             .join(lot_entries, "lot_id", "left"))
 
 
+def lots_of_viewer(tables: Tables, params: CalendarParams) -> DataFrame:
+    """Lots of the procedures that the viewer organises or has a current customer link to.
+
+    Customer entries never span procedures, so those of other procedures need
+    not be rolled up for this viewer.
+    """
+    organised = tables.procedures.filter(F.col("organizer_contragent_id") == params.viewer_id).select(
+        F.col("id").alias("procedure_id"))
+    linked = tables.lot_customers.filter(
+        F.col("actual").eqNullSafe(True) & (F.col("customer_id") == params.viewer_id))
+    bought = tables.lots.join(linked.select(F.col("lot_id").alias("id")), "id", "left_semi").select("procedure_id")
+    return tables.lots.join(organised.union(bought), "procedure_id", "left_semi").select(*tables.lots.columns)
+
+
 def eligible_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS,
                    viewer_only: bool = True) -> DataFrame:
     """Live, typed tasks the viewer may see, with every pre-dedupe attribute."""
-    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
-                                     params.viewer_id)
+    lots = lots_of_viewer(tables, params) if viewer_only else tables.lots
+    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, lots, params.viewer_id)
     typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
     joined = (typed.join(procedure_side(tables, params, rollup, viewer_only), "procedure_id", "inner")
               .join(lot_side(tables, rollup), "lot_id", "inner"))
