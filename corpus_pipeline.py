@@ -34,13 +34,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, reordered so that each stretch holds the sources at their target weights."""
-    return mixing.in_mixed_order(docs)
+    """All documents, reordered so that each stretch holds the sources at their target weights.
+
+    No document is left out or repeated, so the only weights that can hold from
+    the first stretch to the last are the sources' shares of all bytes.
+    """
+    return mixing.in_mixed_order(docs, smoothing=1.0)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """Where each piece of each document lies in the training sequences, stretch by stretch of the mix."""
+    return packing.pack_documents(docs, in_order=True)
 
 
 STAGES = [

@@ -129,9 +129,10 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str =
 
 
 def in_mixed_order(documents: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
-                   source_col: str = "source", text_col: str = "text") -> DataFrame:
+                   source_col: str = "source", text_col: str = "text", smoothing: float = 0.5) -> DataFrame:
     """The documents themselves, sorted into the mixed stream; all rows and columns are kept."""
-    slots = mix_sources(documents, weights, id_col, source_col, text_col).groupBy(
+    slots = mix_sources(
+        documents, weights, id_col, source_col, text_col, smoothing=smoothing).groupBy(
         F.col(id_col).alias("_mixed_id")).agg(F.min(F.struct("slot", "place")).alias("_mixed_at"))
     found = documents.join(slots, F.col(id_col).eqNullSafe(F.col("_mixed_id")), "left")
     return found.repartitionByRange("_mixed_at").sortWithinPartitions("_mixed_at").drop("_mixed_id", "_mixed_at")

@@ -42,7 +42,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
 
 def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", cluster_col: str | None = None, one_per_source: bool = True,
-                   group: int = 8000) -> DataFrame:
+                   group: int = 8000, in_order: bool = False) -> DataFrame:
     """``(id, piece, n_bytes, sequence, start)``: one row for each piece of each document row.
 
     A document longer than ``capacity`` bytes is cut into full pieces and a rest.
@@ -53,17 +53,27 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
 
     Pieces are dealt by a hash into groups of about ``group``, each packed on its
     own, so the copies of a cluster and the documents of a source spread evenly.
+    With ``in_order``, a group is instead a stretch of up to ``group`` documents that
+    follow each other in ``documents``, so a mixed stream stays mixed once it is packed.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     cluster = F.col(cluster_col) if cluster_col else F.lower(text)
     sizes = saved(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                    F.octet_length(text).cast("long").alias("size"),
-                                   F.xxhash64(cluster).alias("cluster")), "pack-sizes")
+                                   F.xxhash64(cluster).alias("cluster"),
+                                   F.monotonically_increasing_id().alias("row")), "pack-sizes")
     count = F.greatest(F.ceil(F.col("size") / capacity), F.lit(1)).cast("int")
-    total = sizes.agg(F.sum(count)).first()[0] or 0
-    pieces = (sizes.select("id", "source", "cluster", "size", F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
+    if in_order:
+        # a row's number is its partition in the upper bits and its place there in the lower 33
+        place = F.col("row").bitwiseAND((1 << 33) - 1)
+        pack = F.shiftleft(F.shiftright("row", 33), 20) + F.floor(place / group)
+    else:
+        total = sizes.agg(F.sum(count)).first()[0] or 0
+        pack = F.pmod(F.xxhash64("row", "piece"), F.lit(total // group + 1))
+    pieces = (sizes.select("id", "source", "cluster", "size", "row",
+                           F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
               .withColumn("n_bytes", F.least(F.lit(capacity), F.col("size") - F.col("piece").cast("long") * capacity))
-              .withColumn("pack", F.pmod(F.xxhash64("id", "piece", "cluster"), F.lit(total // group + 1))))
+              .withColumn("pack", pack))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_bytes", "id", "piece"], ascending=[False, True, True], kind="stable")
@@ -74,9 +84,9 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
         owners = [0 if n < 0 or not one_per_source else 1 << int(n) for n in source]
         bins, starts = best_fit(rows["n_bytes"].tolist(), owners, bits, capacity)
         return pd.DataFrame({"id": rows["id"], "piece": rows["piece"], "n_bytes": rows["n_bytes"],
-                             "sequence": (rows["pack"].to_numpy() << 32) + bins, "start": starts})
+                             "sequence": (rows["pack"].to_numpy() << 24) + bins, "start": starts})
 
     kind = dict(sizes.dtypes)["id"]
-    packed = pieces.drop("size").groupBy("pack").applyInPandas(
+    packed = pieces.drop("size", "row").groupBy("pack").applyInPandas(
         pack, f"id {kind}, piece int, n_bytes long, sequence long, start long")
     return packed.withColumnRenamed("id", id_col)

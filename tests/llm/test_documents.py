@@ -192,6 +192,22 @@ def test_packing_is_tight_and_free_of_conflicts(spark):
         assert len(set(sources)) == len(sources) and len(set(texts)) == len(texts)
 
 
+def test_packing_in_order_keeps_a_mixed_stream_mixed(spark, tmp_path):
+    """Sequences are built from documents that follow each other, so each stretch has the sources' shares."""
+    rows = [(i, "word " * 8, "big" if i % 2 else f"s{i % 6}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = str(tmp_path / "mixed")
+    mixing.in_mixed_order(docs, smoothing=1.0).coalesce(1).write.parquet(mixed)
+    stream = spark.read.parquet(mixed)
+    place = {r.doc_id: i for i, r in enumerate(stream.collect())}
+    out = packing.pack_documents(stream, capacity=100, group=500, in_order=True).collect()
+    assert sorted(r.doc_id for r in out) == list(range(2000))
+    stretches = {}
+    for r in out:
+        stretches.setdefault(place[r.doc_id] // 500, set()).add(r.sequence)
+    assert len(stretches) == 4 and sum(map(len, stretches.values())) == len({r.sequence for r in out})
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     bins, starts = packing.best_fit([7, 6, 3, 3, 2], [1, 2, 1, 4, 0], [0] * 5, 10)
     assert (bins, starts) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
