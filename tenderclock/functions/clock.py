@@ -58,6 +58,16 @@ def task_status(date: Column, completed_date: Column, lot_status: Column,
             .otherwise(F.lit(OVERDUE)))
 
 
+def status_turns(params: CalendarParams) -> tuple[dt.datetime, dt.datetime]:
+    """The due instants between which the clock decides an open task's status.
+
+    Tasks due later are upcoming, and those due earlier have the status that
+    their lot alone gives them.
+    """
+    upcoming_from = params.tomorrow_start - dt.timedelta(minutes=params.business_offset_minutes)
+    return min(params.as_of - dt.timedelta(minutes=params.grace_minutes), upcoming_from), upcoming_from
+
+
 def overdue_days(status: Column, sorting_day: Column, params: CalendarParams) -> Column:
     """Whole days from the business day to today, for overdue tasks only."""
     return F.when(status == OVERDUE,

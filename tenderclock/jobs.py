@@ -10,6 +10,7 @@ write under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tenderclock.functions import clock, numbers
 from tenderclock.operators import accounts, calendar_views as views, parties, steps
 from tenderclock.operators import tasks as ops
 from tenderclock.params import DEFAULT_PARAMS as P
-from tenderclock.plans import client, feed, reports
+from tenderclock.plans import checks, client, feed, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
 from tenderclock.sources import export, payloads as pl, staging
 from tenderclock.sources.tables import Tables, load_tables, read_table
@@ -446,6 +447,21 @@ def publish_feeds_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export.publish_rows(rows, new_run_dir(spark, "published-feeds"), "feed_row")
 
 
+def client_feed_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per organisation, whether a strict client would load its published feed."""
+    return checks.client_feed_check(tables_at(spark, sf_dir), P)
+
+
+def calendar_exclusion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every task with the rule that keeps it out of viewer 1's calendar, or ``shown``."""
+    return checks.calendar_exclusion_audit(tables_at(spark, sf_dir), P)
+
+
+def deadline_changes_all_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every organisation's tasks whose status changed within the last day."""
+    return checks.deadline_changes_all_viewers(tables_at(spark, sf_dir), P.as_of - dt.timedelta(days=1), P)
+
+
 # ---- incremental ingest and the event store -------------------------------------------------
 
 def _kept_at(spark: SparkSession, label: str, sf_dir: str) -> str:

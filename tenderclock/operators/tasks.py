@@ -72,20 +72,29 @@ def attach_stats(tasks: DataFrame, lots: DataFrame, lot_stats: DataFrame) -> Dat
             .join(bids, "lot_id", "left"))
 
 
+def is_live() -> Column:
+    """The task's procedure and lot are both present and current."""
+    return F.col("procedure_actual").eqNullSafe(True) & F.col("lot_actual").eqNullSafe(True)
+
+
 def live_tasks(tasks: DataFrame) -> DataFrame:
     """Tasks whose procedure and lot are both present and current."""
-    return tasks.filter(F.col("procedure_actual").eqNullSafe(True)
-                        & F.col("lot_actual").eqNullSafe(True))
+    return tasks.filter(is_live())
 
 
-def trade_start_gate(tasks: DataFrame) -> DataFrame:
+def passes_trade_start() -> Column:
     """A trade-start task needs a trading lot (status 2 or 12) or more than one bid."""
     pseudo = F.col("pseudo")
     trading = F.col("lot_status").isin(*clock.TRADING_LOT_STATUSES) | (F.col("applics_count") > 1)
-    return tasks.filter(((pseudo == TRADE_START) & trading) | (pseudo != TRADE_START))
+    return ((pseudo == TRADE_START) & trading) | (pseudo != TRADE_START)
 
 
-def role_visibility(tasks: DataFrame) -> DataFrame:
+def trade_start_gate(tasks: DataFrame) -> DataFrame:
+    """Drop trade-start tasks whose lot is not trading (see :func:`passes_trade_start`)."""
+    return tasks.filter(passes_trade_start())
+
+
+def is_visible() -> Column:
     """Organizer tasks for the organizer, customer tasks for customers.
 
     A null customer flag (no matching customer entry) lets the organizer see
@@ -94,8 +103,12 @@ def role_visibility(tasks: DataFrame) -> DataFrame:
     org = F.col("is_user_organizer").eqNullSafe(True)
     cust = F.col("is_user_customer")
     customer_ok = cust.eqNullSafe(True) | (cust.isNull() & org)
-    return tasks.filter((org & (F.col("type") == ORGANIZER_TASK))
-                        | (customer_ok & (F.col("type") == CUSTOMER_TASK)))
+    return (org & (F.col("type") == ORGANIZER_TASK)) | (customer_ok & (F.col("type") == CUSTOMER_TASK))
+
+
+def role_visibility(tasks: DataFrame) -> DataFrame:
+    """Keep the tasks that the viewer may see (see :func:`is_visible`)."""
+    return tasks.filter(is_visible())
 
 
 def collapsed_lot_number() -> Column:

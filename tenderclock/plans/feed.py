@@ -237,9 +237,10 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
 
     An organizer task is seen by its organizer.  A customer task is seen by
     each known customer of its matched entry, or by the organizer when that
-    entry names no known customer (the null-flag rule).  Each task is
-    exploded only to those organisations, so the work is bounded by the
-    output; there is no product of viewers and tasks.
+    entry names no known customer (the null-flag rule).  Tasks that share a
+    customer entry have the same viewers, so their repeats are merged first.
+    Each remaining task is exploded only to those organisations, so the work is
+    bounded by the output; there is no product of viewers and tasks.
     """
     rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
                                      params.viewer_id)
@@ -247,10 +248,13 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
     typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
     joined = (typed.join(side, "procedure_id", "inner")
               .join(lot_side(tables, rollup), "lot_id", "inner"))
-    gated = ops.trade_start_gate(parties.pick_customer_grain(joined))
+    gated = ops.collapse_lot_number(ops.trade_start_gate(parties.pick_customer_grain(joined)))
+    shared_entry = F.col(ops.UNIFIED).eqNullSafe(True) & F.col("subprocedure_id").isNull()
+    merged = dedupe.dedupe_tasks(gated.withColumn("entry_lot_id", F.when(~shared_entry, F.col("lot_id"))),
+                                 "entry_lot_id").drop("entry_lot_id")
     known = F.transform(F.filter("customers", lambda c: c["customer_id"].isNotNull()),
                         lambda c: c["customer_id"])
-    with_known = gated.withColumn("known_customers", F.coalesce(known, F.array().cast("array<bigint>")))
+    with_known = merged.withColumn("known_customers", F.coalesce(known, F.array().cast("array<bigint>")))
     has_known = F.size("known_customers") > 0
     organizer = F.array(F.col("organizer_contragent_id"))
     viewers = (F.when(F.col("type") == ops.ORGANIZER_TASK, organizer)
@@ -267,20 +271,16 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
 def merged_tasks_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
     """Every organisation's eligible tasks after the collapse and the per-viewer dedupe.
 
-    Participation in a procedure comes from the procedure-participants table
-    joined on (procedure, viewer), and the dedupe is partitioned by viewer.
+    Participation in a procedure comes from the procedure-participants table,
+    joined on (procedure, viewer) once the repeats are gone.
     """
-    paired = ops.role_visibility(all_viewers_tasks(tables, params))
+    merged = dedupe.dedupe_tasks(ops.role_visibility(all_viewers_tasks(tables, params)), "viewer_id")
     participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
         "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
-    documented = paired.join(participants, ["procedure_id", "viewer_id"], "left")
+    documented = merged.join(participants, ["procedure_id", "viewer_id"], "left")
     documented = documented.withColumn("procedure", document_struct(
         F.coalesce(F.col("participates"), F.lit(False)), "procedure_id"))
-    collapsed = ops.collapse_lot_number(documented)
-    w = Window.partitionBy("viewer_id", *dedupe.MERGE_KEY).orderBy(F.col("id").asc())
-    merged = (dedupe.with_merge_key(collapsed).withColumn("merge_rank", F.row_number().over(w))
-              .filter(F.col("merge_rank") == 1).drop("merge_rank", "is_completed"))
-    return ops.with_status(merged, params)
+    return ops.with_status(documented, params)
 
 
 def calendar_counts_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
