@@ -85,5 +85,6 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids, read the files back and describe each document."""
     files = new_run_dir(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"),
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files)
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files,
+                                  special_tokens=True)
     return token_files.with_checksum(token_files.read_token_files(spark, files)).withColumnRenamed("id", "doc_id")

@@ -30,14 +30,17 @@ class Encoder:
 
     Such tokenizers never join a word to what stands before the single space in
     front of it, so a text may be cut there and its parts encoded on their own.
-    New words are encoded many at a time, with tabs between them.
+    New words are encoded many at a time, with tabs between them.  With
+    ``special_tokens``, texts that hold the string of one are encoded in one piece.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 700_000) -> None:
+    def __init__(self, tokenizer: str, special_tokens: bool = False, limit: int = 700_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added] if special_tokens else []
         self.limit = limit
         self.parts = WordTable(self._ids, 50_000)
         self.words: dict[str, bytes | None] = {}  # None: white space touches the space before it
@@ -71,9 +74,11 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [(t or "").split(" ") for t in texts]
+        whole = {i for i, t in enumerate(texts) if t and any(token in t for token in self.special)}
+        split = [(t or "").split(" ") if i not in whole else [""] for i, t in enumerate(texts)]
         self._learn({word for words in split for word in words[1:]})
-        return [self._join(text, words) if text else b"" for text, words in zip(texts, split)]
+        return [b"" if not text else self._ids(text) if i in whole else self._join(text, words)
+                for i, (text, words) in enumerate(zip(texts, split))]
 
     def _join(self, text: str, words: list[str]) -> bytes:
         if words[0] and not words[0][-1].isspace():
@@ -84,11 +89,11 @@ class Encoder:
         return b"".join(map(self.parts.__getitem__, BEFORE_WORD.split(text)))
 
 
-def _encode(key: str, shipped, end_id: int, rows: int = 1000):
+def _encode(key: tuple, shipped, end_id: int, special_tokens: bool, rows: int = 1000):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once(key, lambda: Encoder(shipped.value))
+        encoder = once(key, lambda: Encoder(shipped.value, special_tokens))
         shard, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), rows):
@@ -106,19 +111,21 @@ def _encode(key: str, shipped, end_id: int, rows: int = 1000):
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = 0, row_group: int = 16 << 20, page: int = 64 << 10) -> None:
+                      text_col: str = "text", end_id: int = 0, special_tokens: bool = False,
+                      row_group: int = 16 << 20, page: int = 64 << 10) -> None:
     """Encode every whole text, end each document with ``end_id`` and write the files.
 
     Null and empty texts hold the end id alone; rows without an id come first.
-    Strings of special tokens are ordinary text.
+    Strings of special tokens are ordinary text, unless ``special_tokens`` is set:
+    then each becomes its token, as the tokenizer does by default.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    key = hashlib.sha1(tokenizer.encode()).hexdigest()
+    key = (hashlib.sha1(tokenizer.encode()).hexdigest(), special_tokens)
     shipped = documents.sparkSession.sparkContext.broadcast(tokenizer)
     ordered = (documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))
-    tokens = ordered.mapInArrow(_encode(key, shipped, end_id),
+    tokens = ordered.mapInArrow(_encode(key, shipped, end_id, special_tokens),
                                 "id long, shard int, position long, n_tokens long, ids array<int>")
     (tokens.write.option("parquet.block.size", row_group).option("parquet.page.size", page)
      .option("parquet.writer.version", "v2").option("compression", "zstd").parquet(folder))

@@ -245,16 +245,17 @@ def test_token_counts_of_odd_documents(spark):
         assert (r.n_words, r.n_tokens) == (len(words), sum(greedy(b" " + w.encode(), known, known) for w in words))
 
 
-def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
+@pytest.mark.parametrize("special_tokens", [False, True])
+def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path, special_tokens):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = not special_tokens
     given = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select(F.col("doc_id") + 1000, "text")
     docs = odd_documents(spark).filter("doc_id is not null and doc_id != 7").select("doc_id", "text").union(given)
     files = str(tmp_path / "tokens")
-    token_files.write_token_files(docs, path, files)
+    token_files.write_token_files(docs, path, files, special_tokens=special_tokens)
     tokens = token_files.read_token_files(spark, files)
     sums = {r.id: r for r in token_files.with_checksum(tokens).collect()}
     texts, start = {r.doc_id: r.text or "" for r in docs.collect()}, 0
