@@ -2,18 +2,16 @@
 
 Plan shape, chosen for a large task table:
 
-* Everything that depends only on the procedure (viewer flags, lot count,
-  procedure-grain customers, organizer, publishing user, feature and
-  participation flags, the nested procedure document) is joined on the
-  procedures side first, keyed by procedure id, so those joins shuffle the
-  procedures table rather than the tasks.
-* The procedure side is reduced to current procedures that the viewer
+* Tasks first meet only what decides who sees them and how they merge: viewer
+  flags, customer entries, lot attributes and bid counts, keyed by procedure or
+  lot.  The procedure side is reduced to current procedures that the viewer
   organises or buys under.  No other procedure can contribute a visible task,
   so this inner join drops most tasks before their first shuffle.
-* Lot attributes, bid counts and lot-grain customers are keyed by lot id and
-  joined in one more shuffle; the eligibility filters follow.
 * The dedupe runs before the date window (filtering first could change the
   survivor) and before steps and protocols, which may multiply rows again.
+* What the feed shows of a procedure (numbers, organizer, publishing user, the
+  nested procedure document) is put together on the procedures side and joined
+  once to the tasks that are left, so it never travels with the others.
 """
 
 from __future__ import annotations
@@ -81,6 +79,11 @@ def document_struct(participates: F.Column, procedure_id: str = "id") -> F.Colum
     return F.struct(*fields)
 
 
+def with_document(tasks: DataFrame) -> DataFrame:
+    """Add the nested procedure object; a null ``participates`` means that the viewer takes no part."""
+    return tasks.withColumn("procedure", document_struct(F.coalesce("participates", F.lit(False)), "procedure_id"))
+
+
 def procedure_document(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
     """Per procedure: the nested 18-field ``procedure`` object of the feed.
 
@@ -103,34 +106,34 @@ def with_protocol_status(df: DataFrame, tables: Tables) -> DataFrame:
 
 def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
                    viewer_only: bool = True) -> DataFrame:
-    """Procedure attributes keyed by ``procedure_id``.
+    """What decides who sees a procedure's tasks and how they merge, keyed by ``procedure_id``.
 
-    With ``viewer_only`` it also carries the viewer's nested document and
-    keeps only procedures the viewer organises or buys under.
+    With ``viewer_only`` it keeps only procedures the viewer organises or buys under.
     """
     proc_entries = rollup.filter(F.col("grain") == parties.PROCEDURE_GRAIN).select(
         "procedure_id", F.col("customers").alias("procedure_customers"),
         F.col("is_user_customer").alias("procedure_is_user_customer"))
-    procs = ops.procedure_view(tables.procedures).withColumns({
-        "is_user_organizer": F.col("organizer_contragent_id") == F.lit(params.viewer_id),
-        "archived": F.col("date_archived").isNotNull()})
-    side = (procs.filter(F.col("procedure_actual").eqNullSafe(True))
+    side = (tables.procedures.filter(F.col("actual").eqNullSafe(True))
+            .select(F.col("id").alias("procedure_id"), "organizer_contragent_id", ops.UNIFIED,
+                    (F.col("organizer_contragent_id") == F.lit(params.viewer_id)).alias("is_user_organizer"))
             .join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
-            .join(ops.lot_counts(tables.lots), "procedure_id", "left")
             .join(proc_entries, "procedure_id", "left"))
-    side = with_protocol_status(side, tables)
-    side = parties.with_feature_flag(side, active_grants(tables, params))
-    side = ops.with_registry_numbers(parties.attach_organizer(side, tables.contragents, tables.users))
     if viewer_only:
         side = side.filter(F.col("is_user_organizer").eqNullSafe(True)
                            | F.col("procedure_is_user_customer").eqNullSafe(True))
-        particip = parties.viewer_participates(tables.procedures, tables.lots, tables.lot_customers,
-                                               params.viewer_id).withColumnRenamed("id", "procedure_id")
-        side = side.join(particip, "procedure_id", "left").withColumn(
-            "procedure", document_struct(F.col("participates"), "procedure_id"))
     return side
 
 
+def attach_procedure_details(tasks: DataFrame, tables: Tables, params: CalendarParams) -> DataFrame:
+    """Add what the feed shows of each task's procedure, all but the nested document."""
+    procs = ops.procedure_view(tables.procedures).withColumn("archived", F.col("date_archived").isNotNull())
+    details = (procs.join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
+               .join(ops.lot_counts(tables.lots), "procedure_id", "left"))
+    details = parties.with_feature_flag(with_protocol_status(details, tables), active_grants(tables, params))
+    details = ops.with_registry_numbers(parties.attach_organizer(details, tables.contragents, tables.users))
+    return tasks.join(details.drop("organizer_contragent_id", ops.UNIFIED), "procedure_id")
+
+
 def procedures_due_in_window(tables: Tables, params: CalendarParams) -> DataFrame:
     """Procedures with at least one task (of any kind) due in the window.
 
@@ -211,14 +214,20 @@ def present(df: DataFrame, params: CalendarParams, leading: tuple[str, ...] = ()
                      *[derived[c].alias(c) if c in derived else F.col(c) for c in FEED_COLUMNS])
 
 
-def feed_rows(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """The feed before presentation: merged tasks with steps, labels and protocols."""
-    merged = merged_tasks(tables, params)
-    stepped = steps.attach_step(merged, tables.procedure_steps, tables.vocab_procedure_steps,
+def attach_procedure_events(tasks: DataFrame, tables: Tables) -> DataFrame:
+    """Add steps, custom labels and matching protocols; each further protocol repeats its task."""
+    stepped = steps.attach_step(tasks, tables.procedure_steps, tables.vocab_procedure_steps,
                                 tables.lot_subprocedures, tables.vocab_lot_statuses)
-    labelled = steps.label_override(stepped, tables.vocab_procedure_steps_custom)
-    matched = steps.match_protocols(labelled, tables.protocol)
-    return ops.date_window(matched, params)
+    return steps.match_protocols(steps.label_override(stepped, tables.vocab_procedure_steps_custom), tables.protocol)
+
+
+def feed_rows(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """The feed before presentation: merged tasks with their procedure, steps, labels and protocols."""
+    due = ops.date_window(merged_tasks(tables, params), params)
+    particip = parties.participating_procedures(tables.lots, tables.lot_customers, params.viewer_id)
+    detailed = attach_procedure_details(due, tables, params).join(
+        particip.withColumn("participates", F.lit(True)), "procedure_id", "left")
+    return attach_procedure_events(with_document(detailed), tables)
 
 
 def calendar_feed(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
@@ -269,18 +278,9 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
 
 
 def merged_tasks_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every organisation's eligible tasks after the collapse and the per-viewer dedupe.
-
-    Participation in a procedure comes from the procedure-participants table,
-    joined on (procedure, viewer) once the repeats are gone.
-    """
-    merged = dedupe.dedupe_tasks(ops.role_visibility(all_viewers_tasks(tables, params)), "viewer_id")
-    participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
-        "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
-    documented = merged.join(participants, ["procedure_id", "viewer_id"], "left")
-    documented = documented.withColumn("procedure", document_struct(
-        F.coalesce(F.col("participates"), F.lit(False)), "procedure_id"))
-    return ops.with_status(documented, params)
+    """Every organisation's eligible tasks after the collapse and the per-viewer dedupe, with status."""
+    return ops.with_status(dedupe.dedupe_tasks(
+        ops.role_visibility(all_viewers_tasks(tables, params)), "viewer_id"), params)
 
 
 def calendar_counts_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
@@ -296,13 +296,16 @@ def calendar_counts_all_viewers(tables: Tables, params: CalendarParams = DEFAULT
 
 
 def feed_rows_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every organisation's feed at once, unsorted: ``viewer_id`` plus the 43 feed columns."""
-    merged = merged_tasks_all_viewers(tables, params)
-    stepped = steps.attach_step(merged, tables.procedure_steps, tables.vocab_procedure_steps,
-                                tables.lot_subprocedures, tables.vocab_lot_statuses)
-    labelled = steps.label_override(stepped, tables.vocab_procedure_steps_custom)
-    rows = ops.date_window(steps.match_protocols(labelled, tables.protocol), params)
-    return present(rows, params, leading=("viewer_id",))
+    """Every organisation's feed at once, unsorted: ``viewer_id`` plus the 43 feed columns.
+
+    Participation in a procedure comes from the procedure-participants table,
+    joined on (procedure, viewer) once the repeats are gone.
+    """
+    due = ops.date_window(merged_tasks_all_viewers(tables, params), params)
+    participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
+        "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
+    detailed = attach_procedure_details(due.join(participants, ["procedure_id", "viewer_id"], "left"), tables, params)
+    return present(attach_procedure_events(with_document(detailed), tables), params, leading=("viewer_id",))
 
 
 def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
