@@ -1,84 +1,101 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source is cut into blocks of equal size.  Block i of a source with weight w
-is released at slot floor(i / w) and due by slot ceil((i + 1) / w), and every slot
-takes the released block with the earliest deadline.  At any point of the stream,
+Each source is cut into blocks of equal size, of which only the last may be shorter.
+In an ideal stream all sources flow at once, each at the rate of its weight; when one
+runs out, its weight goes to the others in proportion.  A block is released at the slot
+in which the ideal stream begins it and due by the slot in which it ends it, and every
+slot takes the released block with the earliest deadline.  At any point of the stream,
 each source is then less than one block away from its target.
 
-With weights rounded to shares of a fixed period the schedule repeats, so one
-period is computed and every block finds its slot from its number alone.  When a
-source runs out, its weight goes to the others in proportion and a new phase
-begins; nothing is dropped or repeated.
+Releases and deadlines come from the exact weights over the whole stream, so no error
+adds up.  Nothing is dropped or repeated.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
+from collections.abc import Iterator
+from heapq import heappop, heappush
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderclock.llm.shared import saved
 
 
-def whole_shares(weights: dict, period: int) -> dict:
-    """Weights as whole shares of ``period``, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], str(s)))
-    for source in order[:period - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def schedule(shares: dict) -> dict:
-    """The slots of each source's blocks within one period, earliest deadline first."""
-    period = sum(shares.values())
-    slots: dict = {s: [] for s in shares}
-    names = sorted(shares, key=str)
-    release = [(0, n) for n in range(len(names))]
-    due: list[tuple[int, int]] = []
-    for slot in range(period):
-        while release and release[0][0] <= slot:
-            _, n = heapq.heappop(release)
-            share = shares[names[n]]
-            heapq.heappush(due, (-(-(len(slots[names[n]]) + 1) * period // share), n))
-        _, n = heapq.heappop(due)
-        own = slots[names[n]]
-        own.append(slot)
-        if len(own) < shares[names[n]]:
-            heapq.heappush(release, (len(own) * period // shares[names[n]], n))
-    return slots
-
-
-def phases(blocks: dict, weights: dict, period: int) -> list[dict]:
-    """For each phase and source in it: the first block, the first slot and the repeating slots.
-
-    A phase lasts until a source has no block left.
-    """
-    done, begin, found = dict.fromkeys(blocks, 0), 0, []
-    left = {s: n for s, n in blocks.items() if n > 0}
-    while left:
-        length = max(period, 4 * len(left))
-        slots = schedule(whole_shares({s: weights[s] for s in left}, length))
-        found += [{"source": s, "phase": len(found), "first_block": done[s], "begin": begin, "period": length,
-                   "slots": slots[s]} for s in left]
-        last = min((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in left.items())
-        for s in left:
-            taken = last // length * len(slots[s]) + sum(x < last % length for x in slots[s])
-            done[s] += taken
-            left[s] -= taken
-        left = {s: n for s, n in left.items() if n > 0}
-        begin += last
-    return found
+class IdealStream:
+    """All sources flowing at once; ``sizes`` are in blocks, and the clock runs to ``sizes / weights``."""
+
+    def __init__(self, sizes: np.ndarray, weights: np.ndarray) -> None:
+        self.sizes, self.rates = sizes, weights / weights.sum()
+        self.blocks = np.ceil(sizes).astype(np.int64)
+        # a last block takes a whole slot, however short it is
+        full, end = (self.blocks - 1) / self.rates, sizes / self.rates
+        self.times = np.unique(np.concatenate([[0.0], full, end]))
+        self.slots = np.zeros(len(self.times))
+        for begin, stop, blocks in zip(full, end, self.blocks):
+            self.slots += np.interp(self.times, [0, begin, stop], [0, blocks - 1, blocks])
+
+    def windows(self, source: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot in which each block is released and the one before which it is due."""
+        begin = np.interp(block / self.rates[source], self.times, self.slots)
+        end = np.interp(np.minimum(block + 1, self.sizes[source]) / self.rates[source], self.times, self.slots)
+        # a millionth of a slot is rounding error
+        return np.floor(begin + 1e-6).astype(np.int64), np.ceil(end - 1e-6).astype(np.int64)
+
+    def begun(self, slot: int) -> np.ndarray:
+        """How many blocks of each source have begun before ``slot``."""
+        if slot >= self.blocks.sum():
+            return self.blocks
+        time = np.interp(slot, self.slots, self.times)
+        return np.minimum(np.ceil(time * self.rates).astype(np.int64), self.blocks)
+
+
+def schedule(sizes: np.ndarray, weights: np.ndarray, stretch: int = 1 << 18) -> Iterator[np.ndarray]:
+    """The source of every slot, ``stretch`` slots at a time, earliest deadline first."""
+    ideal = IdealStream(np.asarray(sizes, float), np.asarray(weights, float))
+    total, count = int(ideal.blocks.sum()), len(ideal.blocks)
+    known = np.zeros(count, np.int64)
+    due: list[int] = []
+    for first in range(0, total, stretch):
+        last = min(first + stretch, total)
+        begun = np.maximum(ideal.begun(last), known)
+        fresh = begun - known
+        source = np.repeat(np.arange(count), fresh)
+        block = np.arange(len(source)) - np.repeat(np.cumsum(fresh) - fresh - known, fresh)
+        release, deadline = ideal.windows(source, block)
+        order = np.argsort(release, kind="stable")
+        keys = (deadline * count + source)[order].tolist()
+        ready = np.searchsorted(release[order], np.arange(first, last), side="right").tolist()
+        taken, at = [], 0
+        for upto in ready:
+            for key in keys[at:upto]:
+                heappush(due, key)
+            at = upto
+            taken.append(heappop(due))
+        for key in keys[at:]:
+            heappush(due, key)
+        known = begun
+        yield np.array(taken, np.int64) % count
+
+
+def _timetable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The slot of every block of every source."""
+    plan = pd.concat([pd.DataFrame(columns=["name", "size", "weight"]), *batches]).sort_values("name")
+    if plan.empty:
+        return
+    names, done, begin = plan["name"].to_numpy(), np.zeros(len(plan), np.int64), 0
+    for source in schedule(plan["size"].to_numpy(float), plan["weight"].to_numpy(float)):
+        block = pd.Series(source).groupby(source).cumcount().to_numpy() + done[source]
+        yield pd.DataFrame({"name": names[source], "block": block, "slot": begin + np.arange(len(source))})
+        done += np.bincount(source, minlength=len(names))
+        begin += len(source)
 
 
 def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", block_bytes: int = 1 << 16,
-                period: int = 1000, buckets: int = 1024, smoothing: float = 0.5) -> DataFrame:
+                buckets: int = 1024, smoothing: float = 0.5) -> DataFrame:
     """``(id, source, slot, place)``: one row per document row, in stream order by slot and place.
 
     ``slot`` numbers the blocks of the mixed stream and ``place`` is where the
@@ -102,15 +119,10 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str =
         Window.partitionBy("name").orderBy("bucket")) - F.col("held")).alias("before"))
     totals = {r.name: r.total for r in held.groupBy("name").agg(F.sum("held").alias("total")).collect()}
     given = {"" if s is None else f"={s}": w for s, w in (weights or {}).items()}
-    plan = phases({s: -(-t // block_bytes) for s, t in totals.items()},
-                  {s: given.get(s) or t ** smoothing for s, t in totals.items()}, period)
-    by_source: dict = {}
-    for p in plan:
-        by_source.setdefault(p["source"], []).append(
-            (p["first_block"], p["begin"], p["period"], p["slots"]))
-    timetable = documents.sparkSession.createDataFrame(
-        list(by_source.items()),
-        "name string, phases array<struct<first_block: long, begin: long, period: int, slots: array<int>>>")
+    plan = pd.DataFrame([(s, t / block_bytes, float(given.get(s) or t ** smoothing)) for s, t in totals.items()],
+                        columns=["name", "size", "weight"])
+    timetable = saved(documents.sparkSession.createDataFrame(plan, "name string, size double, weight double")
+                      .coalesce(1).mapInPandas(_timetable, "name string, block long, slot long"), "mix-slots")
 
     inside = Window.partitionBy("name", "bucket").orderBy("draw", "id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
@@ -118,14 +130,8 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str =
     placed = (rows.withColumn("running", F.sum("size").over(inside)).join(before, ["name", "bucket"])
               .select("id", "source", "name", F.floor(start / block_bytes).alias("block"),
                       (start % block_bytes).alias("place"))
-              .join(F.broadcast(timetable), "name")
-              .withColumn("phase", F.element_at(F.filter("phases", lambda p: p.first_block <= F.col("block")), -1))
-              .withColumn("turn", F.col("block") - F.col("phase.first_block")))
-    share = F.size("phase.slots")
-    slot = (F.col("phase.begin") + F.floor(F.col("turn") / share) * F.col("phase.period")
-            + F.get("phase.slots", (F.col("turn") % share).cast("int")))
-    return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col),
-                         slot.cast("long").alias("slot"), "place")
+              .join(timetable, ["name", "block"]))
+    return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "slot", "place")
 
 
 def in_mixed_order(documents: DataFrame, weights: dict | None = None, id_col: str = "doc_id",

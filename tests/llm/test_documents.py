@@ -149,13 +149,30 @@ def test_quality_of_odd_documents(spark):
         assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found)
 
 
-def test_mixing_stays_within_a_block_of_its_targets():
-    shares = mixing.whole_shares({"a": 5, "b": 3, "c": 1.5, "d": 0.01}, 97)
-    slots = mixing.schedule(shares)
-    assert sorted(x for own in slots.values() for x in own) == list(range(97))
-    for source, share in shares.items():
-        for slot in range(98):
-            assert abs(sum(x < slot for x in slots[source]) - share / 97 * slot) < 1
+@pytest.mark.parametrize("weights, blocks", [
+    ([5, 3, 1.5, 0.01], [5000, 3000, 1500, 10]),
+    ([1 / 3] + [2 / 3 / 250] * 250, [20_000] + [160] * 250),
+    ([400] + [1 + i % 7 / 10 for i in range(300)], [9000] + [40] * 300),
+])
+def test_mixing_stays_within_a_block_of_the_given_weights(weights, blocks):
+    slots = np.concatenate(list(mixing.schedule(blocks, weights, stretch=1000)))
+    assert np.bincount(slots).tolist() == blocks
+    # up to where the first source runs out, the targets are the weights themselves
+    shares = np.array(weights) / sum(weights)
+    until = int(min(np.array(blocks) / shares))
+    for source, share in enumerate(shares):
+        assert np.abs(np.cumsum(slots[:until] == source) - share * np.arange(1, until + 1)).max() < 1 + 1e-6
+
+
+def test_mixing_by_size_keeps_the_shares_to_the_end():
+    """Weighted by their sizes, sources with short last blocks run out together."""
+    sizes = np.array([3000.4] + [20.3 + i % 10 / 15 for i in range(300)])
+    slots = np.concatenate(list(mixing.schedule(sizes, sizes)))
+    held = np.ones(len(slots))
+    for source, size in enumerate(sizes):
+        held[np.flatnonzero(slots == source)[-1]] = size % 1 or 1
+    off = np.cumsum(held * (slots == 0)) - sizes[0] / sizes.sum() * np.cumsum(held)
+    assert np.abs(off).max() < 5
 
 
 def test_mixed_stream_holds_every_document_once(spark):
