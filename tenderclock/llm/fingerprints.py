@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tenderclock.llm.shared import components, merge_sets, saved, whole_groups
 
 BITS = 64
+#: Odd factors; multiplying hashes by one of them puts them into an order of its own.
+ORDERS = np.random.default_rng(11).integers(0, 1 << 63, (60, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42, piece: int = 1 << 18) -> int:
@@ -50,6 +52,31 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42, piece: int =
     return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])
 
 
+def passage_keys(text: str | None, words: int = 5, each: int = 3, piece: int = 1 << 13) -> np.ndarray:
+    """Keys of which texts that share most of their five-word passages have at least one in common.
+
+    A key is made of ``each`` smallest hashes of the passages, each under an order of
+    its own.  Texts whose passages overlap by 0.8 miss each other about once in a
+    million times; texts without a common passage do not meet.  A text without words
+    has no key.
+    """
+    parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not parts:
+        return np.empty(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, len(parts))
+    total, words = max(1, len(parts) - words + 1), min(words, len(parts))
+    passages = hashes[:total].copy()
+    for i in range(1, words):
+        passages = passages * ORDERS[0, 0] + hashes[i:i + total]
+    passages ^= passages >> np.uint64(32)
+    least = np.full(len(ORDERS), np.iinfo(np.uint64).max)
+    for start in range(0, total, piece):
+        ordered = passages[start:start + piece] * ORDERS
+        least = np.minimum(least, ordered.min(axis=1))
+    return np.array([xxhash.xxh64_intdigest(row.tobytes(), n) for n, row in enumerate(least.reshape(-1, each))],
+                    np.uint64).view(np.int64)
+
+
 def grow_trees(tree: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Build one BK-tree per tree number, level by level for all trees at once.
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderclock.llm.fingerprints import fingerprint, link_fingerprints, passage_keys
 from tenderclock.llm.shared import saved
 
 
@@ -40,6 +42,29 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return bins, starts
 
 
+def cluster_bits(marks: list) -> list[int]:
+    """A bitmap for each piece, such that two pieces share a bit exactly if they share a mark."""
+    owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+    pairs = pd.DataFrame({"mark": np.concatenate([np.empty(0, np.int64), *marks]), "owner": owner}).drop_duplicates()
+    pairs = pairs[pairs.duplicated("mark", keep=False)]
+    # marks that the same pieces hold need one bit only
+    held = pairs.groupby("mark")["owner"].agg(tuple)
+    bits = [0] * len(marks)
+    for n, owners in enumerate(held.unique()):
+        for piece in owners:
+            bits[piece] |= 1 << n
+    return bits
+
+
+def _sketch(text: Column) -> Column:
+    """The fingerprint and the passage keys of a text."""
+    @F.pandas_udf("print long, keys array<long>")
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"print": np.array([fingerprint(t) for t in texts], np.uint64).view(np.int64),
+                             "keys": [passage_keys(t) for t in texts]})
+    return sketch(text)
+
+
 def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", cluster_col: str | None = None, one_per_source: bool = True,
                    group: int = 8000, in_order: bool = False) -> DataFrame:
@@ -47,9 +72,10 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
 
     A document longer than ``capacity`` bytes is cut into full pieces and a rest.
     No sequence holds two pieces of one source (unless ``one_per_source`` is
-    False) or of one duplicate cluster.  Without ``cluster_col``, documents that are
-    equal but for upper and lower case are a cluster.  A null source conflicts with
-    nothing.  Null and empty texts are one piece of no bytes.
+    False) or of one duplicate cluster.  Without ``cluster_col``, near copies are kept
+    apart: documents joined by close fingerprints, and those that share most of their
+    five-word passages; upper and lower case are the same.  A null source or cluster
+    conflicts with nothing.  Null and empty texts are one piece of no bytes.
 
     Pieces are dealt by a hash into groups of about ``group``, each packed on its
     own, so the copies of a cluster and the documents of a source spread evenly.
@@ -57,10 +83,10 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
     follow each other in ``documents``, so a mixed stream stays mixed once it is packed.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    cluster = F.col(cluster_col) if cluster_col else F.lower(text)
+    marks = (F.when(F.col(cluster_col).isNotNull(), F.array(F.xxhash64(cluster_col))) if cluster_col
+             else _sketch(F.lower(text)))
     sizes = saved(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                                   F.octet_length(text).cast("long").alias("size"),
-                                   F.xxhash64(cluster).alias("cluster"),
+                                   F.octet_length(text).cast("long").alias("size"), marks.alias("marks"),
                                    F.monotonically_increasing_id().alias("row")), "pack-sizes")
     count = F.greatest(F.ceil(F.col("size") / capacity), F.lit(1)).cast("int")
     if in_order:
@@ -70,7 +96,12 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
     else:
         total = sizes.agg(F.sum(count)).first()[0] or 0
         pack = F.pmod(F.xxhash64("row", "piece"), F.lit(total // group + 1))
-    pieces = (sizes.select("id", "source", "cluster", "size", "row",
+    if not cluster_col:
+        sizes = sizes.withColumn("print", F.col("marks.print"))
+        linked = saved(link_fingerprints(sizes.groupBy("print").agg(F.min("row").alias("first_id"))), "pack-clusters")
+        sizes = sizes.join(linked, "print").withColumn(
+            "marks", F.array_append("marks.keys", F.xxhash64("component_id")))
+    pieces = (sizes.select("id", "source", "marks", "size", "row",
                            F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
               .withColumn("n_bytes", F.least(F.lit(capacity), F.col("size") - F.col("piece").cast("long") * capacity))
               .withColumn("pack", pack))
@@ -78,9 +109,7 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_bytes", "id", "piece"], ascending=[False, True, True], kind="stable")
         source = pd.factorize(rows["source"])[0]
-        cluster = rows.groupby("cluster")["cluster"].transform("size").gt(1)
-        number = pd.factorize(rows["cluster"].where(cluster))[0]
-        bits = [0 if n < 0 else 1 << int(n) for n in number]
+        bits = cluster_bits([() if m is None else m for m in rows["marks"]])
         owners = [0 if n < 0 or not one_per_source else 1 << int(n) for n in source]
         bins, starts = best_fit(rows["n_bytes"].tolist(), owners, bits, capacity)
         return pd.DataFrame({"id": rows["id"], "piece": rows["piece"], "n_bytes": rows["n_bytes"],

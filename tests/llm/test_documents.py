@@ -209,6 +209,21 @@ def test_packing_is_tight_and_free_of_conflicts(spark):
         assert len(set(sources)) == len(sources) and len(set(texts)) == len(texts)
 
 
+def test_near_copies_from_two_sources_never_share_a_sequence(spark):
+    """Made-up texts in pairs that differ in one word; all other texts have nothing in common."""
+    draw = random.Random(8)
+    rows = []
+    for i in range(150):
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(60)]
+        rows.append((f"{i} first", " ".join(words), f"a{i}"))
+        words[draw.randrange(60)] = "other"
+        rows.append((f"{i} second", " ".join(words), f"b{i}"))
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    held = [(r.sequence, r.doc_id.split()[0]) for r in packing.pack_documents(docs, capacity=3000).collect()]
+    assert len(held) == 300 and len(set(held)) == 300
+    assert len({sequence for sequence, _ in held}) < 60
+
+
 def test_packing_in_order_keeps_a_mixed_stream_mixed(spark, tmp_path):
     """Sequences are built from documents that follow each other, so each stretch has the sources' shares."""
     rows = [(i, "word " * 8, "big" if i % 2 else f"s{i % 6}") for i in range(2000)]
