@@ -12,7 +12,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderclock.llm.fingerprints import fingerprint, link_fingerprints, passage_keys
@@ -80,28 +80,34 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
     Pieces are dealt by a hash into groups of about ``group``, each packed on its
     own, so the copies of a cluster and the documents of a source spread evenly.
     With ``in_order``, a group is instead a stretch of up to ``group`` documents that
-    follow each other in ``documents``, so a mixed stream stays mixed once it is packed.
+    follow each other in the files that ``documents`` is read from, so a mixed stream stays
+    mixed once it is packed, and sequence numbers follow it.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     marks = (F.when(F.col(cluster_col).isNotNull(), F.array(F.xxhash64(cluster_col))) if cluster_col
              else _sketch(F.lower(text)))
-    sizes = saved(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    # Spark reads large files first, so only a row's file and its place there tell the order
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")] if in_order else []
+    sizes = saved(documents.select(*place, F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                    F.octet_length(text).cast("long").alias("size"), marks.alias("marks"),
                                    F.monotonically_increasing_id().alias("row")), "pack-sizes")
     count = F.greatest(F.ceil(F.col("size") / capacity), F.lit(1)).cast("int")
     if in_order:
-        # a row's number is its partition in the upper bits and its place there in the lower 33
-        place = F.col("row").bitwiseAND((1 << 33) - 1)
-        pack = F.shiftleft(F.shiftright("row", 33), 20) + F.floor(place / group)
+        # part numbers grow by a digit when they need one, so shorter names come first
+        files = sizes.groupBy("file").agg((F.max("place") + 1).alias("rows")).withColumn(
+            "before", F.sum("rows").over(Window.orderBy(F.length("file"), "file")) - F.col("rows"))
+        sizes = sizes.join(F.broadcast(files.drop("rows")), "file").withColumn("place", F.col("before") + F.col("place"))
+        pack = F.floor(F.col("place") / group)
     else:
         total = sizes.agg(F.sum(count)).first()[0] or 0
+        sizes = sizes.withColumn("place", F.lit(None))
         pack = F.pmod(F.xxhash64("row", "piece"), F.lit(total // group + 1))
     if not cluster_col:
         sizes = sizes.withColumn("print", F.col("marks.print"))
         linked = saved(link_fingerprints(sizes.groupBy("print").agg(F.min("row").alias("first_id"))), "pack-clusters")
         sizes = sizes.join(linked, "print").withColumn(
             "marks", F.array_append("marks.keys", F.xxhash64("component_id")))
-    pieces = (sizes.select("id", "source", "marks", "size", "row",
+    pieces = (sizes.select("id", "source", "marks", "size", "row", "place",
                            F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
               .withColumn("n_bytes", F.least(F.lit(capacity), F.col("size") - F.col("piece").cast("long") * capacity))
               .withColumn("pack", pack))
@@ -116,6 +122,6 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
                              "sequence": (rows["pack"].to_numpy() << 24) + bins, "start": starts})
 
     kind = dict(sizes.dtypes)["id"]
-    packed = pieces.drop("size", "row").groupBy("pack").applyInPandas(
+    packed = pieces.drop("size", "row", "place").groupBy("pack").applyInPandas(
         pack, f"id {kind}, piece int, n_bytes long, sequence long, start long")
     return packed.withColumnRenamed("id", id_col)

@@ -240,6 +240,15 @@ def test_packing_in_order_keeps_a_mixed_stream_mixed(spark, tmp_path):
     assert len(stretches) == 4 and sum(map(len, stretches.values())) == len({r.sequence for r in out})
 
 
+def test_packing_in_order_follows_files_of_unequal_size(spark, tmp_path):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat(md5(string(id)), 2) AS text", "string(id % 7) AS source")
+    parts = [docs.filter(F.col("doc_id").between(*ends)).coalesce(1) for ends in ((0, 99), (100, 1299), (1300, 1999))]
+    parts[0].union(parts[1]).union(parts[2]).write.parquet(str(tmp_path / "stream"))
+    out = packing.pack_documents(spark.read.parquet(str(tmp_path / "stream")), capacity=300, group=500, in_order=True)
+    stretches = out.groupBy(F.shiftright("sequence", 24).alias("n")).agg(F.min("doc_id"), F.max("doc_id")).orderBy("n")
+    assert [tuple(r)[1:] for r in stretches.collect()] == [(0, 499), (500, 999), (1000, 1499), (1500, 1999)]
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     bins, starts = packing.best_fit([7, 6, 3, 3, 2], [1, 2, 1, 4, 0], [0] * 5, 10)
     assert (bins, starts) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
