@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderclock.llm import (fingerprints, language_id, mixing, near_vectors, packing, quality, token_counts,
-                             token_files, vector_search, warc)
+from tenderclock.llm import (decontamination, fingerprints, language_id, mixing, near_vectors, packing, quality,
+                             token_counts, token_files, vector_codes, vector_search, warc, whitening)
 from tenderclock.llm.shared import id_remainder, table
 from tenderclock.session import new_run_dir
 
@@ -88,3 +88,23 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
                                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files,
                                   special_tokens=True)
     return token_files.with_checksum(token_files.read_token_files(spark, files)).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with the benchmark texts, in windows of ten words."""
+    found = decontamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the sixteen leading principal components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as sixteen codebook entries, with its error and that of its label."""
+    coded = vector_codes.with_label_error(vector_codes.encode_vectors(table(spark, folder, "embeddings")))
+    return coded.select("vec_id", "code", "error", "label_error", F.col("codebooks").alias("codebooks_sha256"))
