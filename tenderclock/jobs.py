@@ -20,11 +20,11 @@ from tenderclock.functions import clock, numbers
 from tenderclock.operators import accounts, calendar_views as views, parties, steps
 from tenderclock.operators import tasks as ops
 from tenderclock.params import DEFAULT_PARAMS as P
-from tenderclock.plans import checks, client, feed, reports
+from tenderclock.plans import checks, client, duplicates, feed, histories, reach, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
 from tenderclock.sources import export, payloads as pl, staging
 from tenderclock.sources.tables import Tables, load_tables, read_table
-from tenderclock.streaming import ingest, store
+from tenderclock.streaming import alerts, ingest, store
 
 
 def tables_at(spark: SparkSession, sf_dir: str) -> Tables:
@@ -462,6 +462,60 @@ def deadline_changes_all_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.deadline_changes_all_viewers(tables_at(spark, sf_dir), P.as_of - dt.timedelta(days=1), P)
 
 
+# ---- histories, duplicates and reach ---------------------------------------------------------
+
+def feature_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each organisation held each feature without a break, and how many tenders it published meanwhile."""
+    t = tables_at(spark, sf_dir)
+    return histories.feature_periods(t.contragent_features, t.features, t.procedures)
+
+
+def payload_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What appeared, vanished or changed between a viewer's successive fetches."""
+    return client.payload_changes(_payloads(spark, sf_dir))
+
+
+def open_task_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most tasks each organizer had open at once, and when."""
+    return histories.open_task_peaks(tables_at(spark, sf_dir), P)
+
+
+def completion_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long tasks of each type stay open after publication, open tasks included."""
+    return histories.completion_curve(tables_at(spark, sf_dir), P)
+
+
+def deadline_clashes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs of one organizer's open deadlines that follow each other within the grace period."""
+    return histories.deadline_clashes(tables_at(spark, sf_dir), P)
+
+
+def step_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which procedure step follows which on a lot, how often, and after how long."""
+    t = tables_at(spark, sf_dir)
+    return histories.step_transitions(t.calendar_todos, t.procedure_steps)
+
+
+def missing_protocols(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Finished procedure steps that still lack their final protocol."""
+    return histories.missing_protocols(tables_at(spark, sf_dir), P)
+
+
+def organisation_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Organisations that share codes or names, directly or through others, with a representative."""
+    return duplicates.organisation_duplicates(tables_at(spark, sf_dir).contragents)
+
+
+def similar_lots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of lot descriptions that share at least three quarters of their words."""
+    return duplicates.similar_lots(tables_at(spark, sf_dir).lots)
+
+
+def viewer_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About how many organisations have tasks in each range of days."""
+    return reach.stored_viewer_reach(tables_at(spark, sf_dir), P)
+
+
 # ---- incremental ingest and the event store -------------------------------------------------
 
 def _kept_at(spark: SparkSession, label: str, sf_dir: str) -> str:
@@ -477,6 +531,14 @@ def streaming_event_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
                              f"{kept}/checkpoint", files_per_batch=64)
 
 
+def overdue_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the payload table and return the alerts that stand; a later call takes up new files only."""
+    _payloads(spark, sf_dir)
+    kept = _kept_at(spark, "overdue-alerts", sf_dir)
+    return alerts.run_alerts(spark, f"{sf_dir.rstrip('/')}/{{feed_payloads}}.parquet", f"{kept}/alerts",
+                             f"{kept}/checkpoint", files_per_batch=64)
+
+
 def event_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert every loaded event into the event store kept for these tables and return it."""
     events = pl.loaded_events(_payloads(spark, sf_dir))

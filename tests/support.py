@@ -10,16 +10,17 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-from tenderclock.schemas import CORE_SCHEMAS
+from tenderclock.schemas import ALL_SCHEMAS
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in CORE_SCHEMAS:
+    for name in ALL_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
