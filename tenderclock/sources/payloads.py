@@ -38,23 +38,21 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``element_count`` and ``elements`` (variants) for bodies that are one JSON array.
 
     A JSON reader stops at the end of the first value and would accept what
-    follows it.  So the body is read inside an outer array, where a second value
-    would be a second element, and as the only key of an object, where anything
-    else that follows is an error.  Both must succeed.
+    follows it.  So the body is read as the first item of an outer array whose
+    second item is a mark, the body's own checksum.  The mark comes second only if
+    the body is one whole value.
     """
-    def wrapped(before: str, after: str, schema: str) -> Column:
-        return F.from_json(F.concat(F.lit(before), F.col("body"), F.lit(after)), schema, STRICT_JSON)
+    mark = F.md5(F.col("body").cast("binary"))
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(',["'), mark, F.lit('"]]'))
+    read = payloads.withColumn("read", F.from_json(marked, "array<array<variant>>", STRICT_JSON))
+    whole = (F.size("read") == 2) & F.try_variant_get(F.get(F.get("read", F.lit(1)), F.lit(0)), "$", "string").eqNullSafe(mark)
+    elements = F.when(whole, F.get("read", F.lit(0)))
+    return read.select(*payloads.columns, elements.alias("elements")).withColumn(
+        "element_count", F.when(F.col("elements").isNotNull(), F.size("elements")).cast("int"))
 
-    alone = wrapped("[", "]", "array<array<variant>>")
-    keyed = wrapped('{"v":', "}", "struct<v: array<variant>>")
-    read = payloads.withColumn("alone", alone).withColumn("elements", keyed["v"])
-    is_array = (F.size("alone") == 1) & F.col("alone")[0].isNotNull() & F.col("elements").isNotNull()
-    return read.select(*payloads.columns, F.when(is_array, F.col("elements")).alias("elements"),
-                       F.when(is_array, F.size("elements")).cast("int").alias("element_count"))
 
-
-def _read_element(element: Column) -> Column:
-    """One element read once: whether it is an object, whether it has every key, and its fields.
+def _fields(element: Column) -> Column:
+    """The twelve values of an element as texts; null where it is no object or lacks one.
 
     ``id`` and ``lot_number`` are texts of a JSON integer or a JSON string, else null.
     """
@@ -64,23 +62,20 @@ def _read_element(element: Column) -> Column:
             return value.alias(key)
         kind = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
         return F.when(kind.isin("BIGINT", "STRING"), value).alias(key)
-
-    has_keys = reduce(and_, [F.try_variant_get(element, f"$.{k}", "variant").isNotNull() for k in EVENT_KEYS])
-    return F.struct(F.schema_of_variant(element).startswith("OBJECT").alias("is_object"),
-                    has_keys.alias("has_keys"), F.struct(*map(text, EVENT_KEYS)).alias("f"))
+    return F.struct(*map(text, EVENT_KEYS))
 
 
-def _element_ok(item: Column) -> Column:
-    return (item["is_object"] & item["has_keys"]
-            & integer_value(item["f"]["id"]).isNotNull()
-            & integer_value(item["f"]["lot_number"]).isNotNull()
-            & clock.event_instant(item["f"]["date"]).isNotNull())
+def _is_complete(read: Column) -> Column:
+    """The element has every key and well-typed ids and date; a null value is told from a missing one."""
+    present = reduce(and_, [read["f"][k].isNotNull() | F.try_variant_get(read["e"], f"$.{k}", "variant").isNotNull()
+                            for k in TEXT_FIELDS])
+    return (integer_value(read["f"]["id"]).isNotNull() & integer_value(read["f"]["lot_number"]).isNotNull()
+            & clock.event_instant(read["f"]["date"]).isNotNull() & present)
 
 
 def read_elements(parsed: DataFrame) -> DataFrame:
-    """Replace ``elements`` by ``items``: each element's fields, parsed once."""
-    items = F.transform(F.col("elements"), _read_element)
-    return parsed.withColumn("items", items).drop("elements")
+    """Replace ``elements`` by ``items``: each element's fields, as texts."""
+    return parsed.withColumn("items", F.transform("elements", _fields)).drop("elements")
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
@@ -88,9 +83,10 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
     An empty array passes; a body that is not an array fails.
     """
-    items = read_elements(parsed)
-    ok = F.forall(F.col("items"), _element_ok)
-    return items.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    read = parsed.withColumn("read", F.transform("elements", lambda e: F.struct(e.alias("e"), _fields(e).alias("f"))))
+    ok = F.forall("read", lambda r: F.coalesce(_is_complete(r), F.lit(False)))
+    return read.withColumns({"items": F.transform("read", lambda r: r["f"]),
+                             "accepted": F.coalesce(ok, F.lit(False))}).drop("elements", "read")
 
 
 def payload_acceptance(payloads: DataFrame) -> DataFrame:
@@ -104,13 +100,8 @@ def judge(payloads: DataFrame) -> DataFrame:
     return with_verdict(parse_bodies(payloads))
 
 
-def payload_elements(payloads: DataFrame) -> DataFrame:
-    """One row per element of each readable array, in order, with the verdict."""
-    return elements_of(judge(payloads))
-
-
 def elements_of(judged: DataFrame, accepted_only: bool = False) -> DataFrame:
-    """One row per element of judged payloads (see :func:`judge`).
+    """One row per element of payloads with ``items`` (see :func:`judge` and :func:`read_elements`), in order.
 
     With ``accepted_only`` the verdict gates the explode itself rather than a
     filter.  The outer explode, followed by a filter on its own output, keeps
@@ -118,16 +109,12 @@ def elements_of(judged: DataFrame, accepted_only: bool = False) -> DataFrame:
     pushed below the parse and make Spark parse every body twice.
     """
     items = F.when(F.col("accepted"), F.col("items")) if accepted_only else F.col("items")
-    exploded = (judged.select("payload_id", "viewer_id", "fetched_at", "accepted",
-                              F.posexplode_outer(items).alias("position", "item"))
-                .filter(F.col("position").isNotNull()))
-    is_object = F.col("item.is_object")
-    fields = [F.when(is_object, F.col("item.f")[k]).alias(k) for k in TEXT_FIELDS]
+    exploded = judged.select("payload_id", "viewer_id", "fetched_at", F.posexplode_outer(items).alias(
+        "position", "item")).filter(F.col("position").isNotNull())
     return exploded.select(
-        "payload_id", "viewer_id", "fetched_at", "accepted", F.col("position").cast("int"),
-        F.when(is_object, integer_value(F.col("item.f.id"))).alias("id"),
-        F.when(is_object, integer_value(F.col("item.f.lot_number"), "int")).alias("lot_number"),
-        *fields)
+        "payload_id", "viewer_id", "fetched_at", F.col("position").cast("int"),
+        integer_value(F.col("item.id")).alias("id"), integer_value(F.col("item.lot_number"), "int").alias("lot_number"),
+        *[F.col(f"item.{k}").alias(k) for k in TEXT_FIELDS])
 
 
 INGEST_COLUMNS = ("payload_id", "position", "id", "name", "date", "event_full_number",
@@ -137,7 +124,7 @@ INGEST_COLUMNS = ("payload_id", "position", "id", "name", "date", "event_full_nu
 
 def ingest_events(payloads: DataFrame) -> DataFrame:
     """Typed twelve-field events of every readable payload, accepted or not."""
-    return payload_elements(payloads).select(*INGEST_COLUMNS)
+    return elements_of(read_elements(parse_bodies(payloads))).select(*INGEST_COLUMNS)
 
 
 def with_event_times(events: DataFrame) -> DataFrame:
@@ -152,13 +139,15 @@ def with_event_times(events: DataFrame) -> DataFrame:
 
 
 def days_of(judged: DataFrame) -> DataFrame:
-    """Accepted payloads with at least one event, and ``events``: day, id and name in feed order."""
+    """Every payload with ``events``: day, id and name in feed order; null unless accepted with at least one event.
+
+    A filter would be pushed below the parse and make Spark parse every body again.
+    """
     def day(item: Column) -> Column:
-        date = item["f"]["date"]
-        return F.struct(F.to_date(clock.wall_time_text(date)).alias("day"),
-                        integer_value(item["f"]["id"]).alias("id"), item["f"]["name"].alias("name"))
-    return judged.filter(F.col("accepted") & (F.col("element_count") > 0)).select(
-        "payload_id", "viewer_id", F.transform("items", day).alias("events"))
+        return F.struct(F.to_date(clock.wall_time_text(item["date"])).alias("day"),
+                        integer_value(item["id"]).alias("id"), item["name"].alias("name"))
+    return judged.select("payload_id", "viewer_id", F.when(F.col("accepted") & (F.col("element_count") > 0), F.transform(
+        "items", day)).alias("events"))
 
 
 LOADED_COLUMNS = ("payload_id", "position", "id", "name", "event_ts", "event_day",
