@@ -16,12 +16,14 @@ Plan shape, chosen for a large task table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderclock.functions import clock, numbers
 from tenderclock.operators import dedupe, parties, steps, tasks as ops
+from tenderclock.operators.sequences import with_running
 from tenderclock.params import DEFAULT_PARAMS, CalendarParams
+from tenderclock.session import written
 from tenderclock.sources.tables import Tables
 
 FEED_COLUMNS = (
@@ -318,8 +320,12 @@ def calendar_feed_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_P
 
 
 def published_feeds(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """``(viewer_id, position, feed_row)``: each feed row as one struct, numbered from 1 in feed order."""
-    rows = feed_rows_all_viewers(tables, params)
-    order = Window.partitionBy("viewer_id").orderBy(*[F.col(c).asc_nulls_last() for c in FEED_ORDER])
-    return rows.select("viewer_id", F.row_number().over(order).cast("bigint").alias("position"),
-                       F.struct(*FEED_COLUMNS).alias("feed_row"))
+    """``(viewer_id, position, feed_row)``: each feed row as one struct, numbered from 1 in feed order.
+
+    The feeds are written once and numbered day by day, so a viewer with very many rows is
+    spread over tasks.
+    """
+    rows = written(feed_rows_all_viewers(tables, params), "feeds")
+    order = [F.col(c).asc_nulls_last() for c in FEED_ORDER]
+    return with_running(rows, "position", F.lit(1), ["viewer_id"], F.col("sorting_day"), order, F.sum).select(
+        "viewer_id", F.col("position").cast("bigint").alias("position"), F.struct(*FEED_COLUMNS).alias("feed_row"))

@@ -38,7 +38,9 @@ class Tables:
         if name in OPTIONAL_SCHEMAS:
             try:
                 return read_table(self._spark, self._root, name)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return None
         return read_table(self._spark, self._root, name)
 

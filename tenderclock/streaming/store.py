@@ -1,106 +1,48 @@
-"""A stored table of each viewer's current events, merged by upserts.
+"""A stored table of each viewer's events, from which the current ones are read.
 
-The store is bucketed on ``viewer_id`` and, within a viewer, on the event id, so
-a busy viewer spreads over several buckets.  A manifest names the folder that
-holds each bucket's current rows.  An upsert reads only the buckets of its
-viewers, keeps the latest version of every (viewer, event id) there and writes
-those buckets anew.  It then adds a manifest of a higher version and never
-touches the older ones, so until the new one is complete the previous one is
-current.  "Latest" is an order on the payload (``fetched_at``, then
-``payload_id``) and the element position, so applying payloads in any order, or
-twice, gives the same table.
+The table only grows: a run appends the versions that it brings and the table lacks.
+An event's current version is the latest by payload (``fetched_at``, then ``payload_id``)
+and position.  Applying payloads in any order, or twice, therefore gives the same
+current rows, and a run that stops half-way leaves nothing that the next one has to undo.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-STORE_COLUMNS = ("viewer_id", "id", "payload_id", "fetched_at", "position", "name", "event_ts",
-                 "lot_number", "status")
+VERSION = ["viewer_id", "id", "payload_id"]
 STORE_SCHEMA = ("viewer_id bigint, id bigint, payload_id bigint, fetched_at timestamp, "
                 "position int, name string, event_ts timestamp, lot_number int, status string")
-STORE_BUCKETS = 64
-MANIFEST_SCHEMA = "version bigint, buckets int, size int, bucket int, path string"
-
-
-def bucket_of(viewer_id: Column, event_id: Column, buckets: int = STORE_BUCKETS, parts: int = 4) -> Column:
-    """One of ``buckets`` buckets; the events of a viewer share ``parts`` of them."""
-    groups = max(1, buckets // parts)
-    return (F.pmod(F.xxhash64(viewer_id), F.lit(groups)) * parts
-            + F.pmod(F.xxhash64(event_id), F.lit(parts))).cast("int")
 
 
-def newest_manifest(spark: SparkSession, store: str) -> list:
-    """The rows of the newest complete manifest, one per bucket; none before the first upsert."""
+def read_versions(spark: SparkSession, store: str) -> DataFrame:
+    """All stored versions (none before the first upsert)."""
     try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store}/manifest")
-        newest = rows.groupBy("version").agg(F.count("bucket").alias("n"), F.max("size").alias("size")).orderBy(
-            F.desc("version")).collect()
+        return spark.read.schema(STORE_SCHEMA).parquet(store)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    complete = [r.version for r in newest if r.version is not None and r.n == r.size]
-    if newest and not complete:
-        raise ValueError(f"no manifest of the event store {store} is complete")
-    return rows.filter(F.col("version") == complete[0]).collect() if complete else []
-
-
-def read_manifest(spark: SparkSession, store: str) -> dict[int, str]:
-    """Bucket -> folder of its current rows."""
-    return {r["bucket"]: r["path"] for r in newest_manifest(spark, store)}
-
-
-def _read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return (spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(*paths))
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current rows of the store (empty before the first upsert)."""
-    manifest = read_manifest(spark, store)
-    if not manifest:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return _read_paths(spark, sorted(manifest.values()))
 
 
-def keep_latest(events: DataFrame) -> DataFrame:
-    """One row per (viewer_id, id): greatest fetched_at, then payload_id, then position.
+def keep_latest(events: DataFrame, *keys: str) -> DataFrame:
+    """One row per (viewer_id, id) and ``keys``: greatest fetched_at, then payload_id, then position.
 
     Planned with a partial ``WindowGroupLimit``: each map task forwards at
     most one row per key, so a viewer with many payloads is never gathered.
     """
-    w = Window.partitionBy("viewer_id", "id").orderBy(
+    w = Window.partitionBy("viewer_id", "id", *keys).orderBy(
         F.col("fetched_at").desc(), F.col("payload_id").desc(), F.col("position").desc())
     return (events.withColumn("version_rank", F.row_number().over(w))
             .filter(F.col("version_rank") == 1).drop("version_rank"))
 
 
-def upsert_events(spark: SparkSession, store: str, events: DataFrame,
-                  buckets: int = STORE_BUCKETS) -> DataFrame:
-    """Merge ``events`` into the store keyed by (viewer_id, id) and return the store.
-
-    ``buckets`` counts for a new store only; an existing one keeps its number.
-    """
-    held = newest_manifest(spark, store)
-    buckets, version = (held[0]["buckets"], held[0]["version"] + 1) if held else (buckets, 1)
-    manifest = {r["bucket"]: r["path"] for r in held}
-    run = uuid.uuid4().hex
-    bucket = bucket_of(F.col("viewer_id"), F.col("id"), buckets)
-    (keep_latest(events.filter(F.col("id").isNotNull()).select(*STORE_COLUMNS))
-     .write.parquet(f"{store}/incoming/{run}"))
-    new = _read_paths(spark, [f"{store}/incoming/{run}"]).withColumn("bucket", bucket)
-    touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
-    if touched:
-        old = [manifest[b] for b in touched if b in manifest]
-        merged = _read_paths(spark, old).withColumn("bucket", bucket).unionByName(new) if old else new
-        path = f"{store}/versions/{run}"
-        keep_latest(merged).repartition("bucket").write.partitionBy("bucket").parquet(path)
-        manifest |= {b: f"{path}/bucket={b}" for b in touched}
-        rows = [(version, buckets, len(manifest), b, p) for b, p in sorted(manifest.items())]
-        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{store}/manifest")
-    return read_store(spark, store)
+def upsert_events(spark: SparkSession, store: str, events: DataFrame) -> DataFrame:
+    """Append the versions among ``events`` that the store lacks and return its current rows."""
+    fields = [name for name, _ in spark.createDataFrame([], STORE_SCHEMA).dtypes]
+    versions = keep_latest(events.filter(F.col("id").isNotNull()).select(*fields), "payload_id")
+    new = versions.join(read_versions(spark, store).select(*VERSION), VERSION, "left_anti")
+    new.select(*fields).write.mode("append").parquet(store)
+    return keep_latest(read_versions(spark, store))

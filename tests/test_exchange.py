@@ -116,36 +116,14 @@ def test_event_store_ignores_order_and_repeats(spark):
     assert keys.filter(F.col("count") > 1).count() == 0
 
 
-def test_event_store_upsert_rewrites_only_touched_buckets(spark):
+def test_event_store_appends_only_new_versions(spark):
     use_session_zone(spark, DEFAULT_PARAMS)
     events = pl.loaded_events(read_table(spark, data_dir("odd"), "feed_payloads"))
-    root = tempfile.mkdtemp(prefix="store-buckets-")
-    store.upsert_events(spark, root, events)
-    before = store.read_manifest(spark, root)
-    one_viewer = events.filter(F.col("viewer_id") == events.select(F.min("viewer_id")).first()[0])
-    store.upsert_events(spark, root, one_viewer)
-    after = store.read_manifest(spark, root)
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 4 and set(after) == set(before)
-
-
-def test_event_store_keeps_its_bucket_count(spark):
-    use_session_zone(spark, DEFAULT_PARAMS)
-    events = pl.loaded_events(read_table(spark, data_dir("odd"), "feed_payloads"))
-    root = tempfile.mkdtemp(prefix="store-count-")
-    one = spark_rows(store.upsert_events(spark, root, events, buckets=64))
-    assert spark_rows(store.upsert_events(spark, root, events, buckets=16)) == one
-
-
-def test_event_store_survives_a_failed_manifest(spark):
-    """A manifest cut off while it was written leaves the one before it in force."""
-    use_session_zone(spark, DEFAULT_PARAMS)
-    events = pl.loaded_events(read_table(spark, data_dir("odd"), "feed_payloads"))
-    root = tempfile.mkdtemp(prefix="store-failed-")
-    one = spark_rows(store.upsert_events(spark, root, events))
-    torn = [(2, 64, 5, 1, "nowhere"), (2, 64, 5, 2, "nowhere")]
-    spark.createDataFrame(torn, store.MANIFEST_SCHEMA).write.mode("append").json(f"{root}/manifest")
-    assert spark_rows(store.read_store(spark, root)) == one
+    root = tempfile.mkdtemp(prefix="store-rerun-") + "/events"
+    one = spark_rows(store.upsert_events(spark, root, events.filter("payload_id % 2 = 0")))
+    held = store.read_versions(spark, root).count()
+    assert spark_rows(store.upsert_events(spark, root, events.filter("payload_id % 2 = 0"))) == one
+    assert store.read_versions(spark, root).count() == held > 0
 
 
 def test_registered_stream_and_store_can_be_run_again(spark):

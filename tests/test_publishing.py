@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -22,10 +23,14 @@ def test_published_feeds_hold_the_feed_of_every_viewer(spark):
     published = jobs.publish_feeds_json(spark, folder).collect()
     assert len(published) == sum(map(len, expected.values()))
     for r in published:
-        body, row = json.loads(r.body), expected[r.viewer_id][r.position - 1]
+        body, row = json.loads(r.body), expected[r.viewer_id][r.position - 1].asDict()
         assert list(body) == list(feed.FEED_COLUMNS) and len(body["procedure"]) == 18
-        assert (body["id"], body["name"], body["search_keywords"]) == (row.id, row.name, row.search_keywords)
-        assert (body["customers"] is None) == (row.customers is None)
+        for name in ("procedure", "customers"):
+            row[name] = row[name] and json.loads(row[name])
+        when = [doc["procedure"].pop("date_published") for doc in (body, row)]
+        assert [t and dt.datetime.fromisoformat(t).replace(microsecond=0) for t in when[:1]] == [
+            t and dt.datetime.fromisoformat(t).replace(microsecond=0) for t in when[1:]]
+        assert body == {name: row[name] for name in feed.FEED_COLUMNS}
 
 
 def test_missing_references_are_counted(spark):
