@@ -2,11 +2,11 @@
 
 Plan shape, chosen for a large task table:
 
+* The procedures that the viewer organises or buys under are found first and written
+  with their lots and customers.  No other procedure can contribute a visible task,
+  so the inner join with them drops most tasks before their first shuffle.
 * Tasks first meet only what decides who sees them and how they merge: viewer
-  flags, customer entries, lot attributes and bid counts, keyed by procedure or
-  lot.  The procedure side is reduced to current procedures that the viewer
-  organises or buys under.  No other procedure can contribute a visible task,
-  so this inner join drops most tasks before their first shuffle.
+  flags, customer entries, lot attributes and bid counts, keyed by procedure or lot.
 * The dedupe runs before the date window (filtering first could change the
   survivor) and before steps and protocols, which may multiply rows again.
 * What the feed shows of a procedure (numbers, organizer, publishing user, the
@@ -106,45 +106,36 @@ def with_protocol_status(df: DataFrame, tables: Tables) -> DataFrame:
     return df.join(stats, "procedure_id", "left")
 
 
-def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame,
-                   viewer_only: bool = True) -> DataFrame:
-    """What decides who sees a procedure's tasks and how they merge, keyed by ``procedure_id``.
-
-    With ``viewer_only`` it keeps only procedures the viewer organises or buys under.
-    """
+def procedure_side(tables: Tables, params: CalendarParams, rollup: DataFrame) -> DataFrame:
+    """What decides who sees a procedure's tasks and how they merge, keyed by ``procedure_id``."""
     proc_entries = rollup.filter(F.col("grain") == parties.PROCEDURE_GRAIN).select(
         "procedure_id", F.col("customers").alias("procedure_customers"),
         F.col("is_user_customer").alias("procedure_is_user_customer"))
-    side = (tables.procedures.filter(F.col("actual").eqNullSafe(True))
+    return (tables.procedures.filter(F.col("actual").eqNullSafe(True))
             .select(F.col("id").alias("procedure_id"), "organizer_contragent_id", ops.UNIFIED,
                     (F.col("organizer_contragent_id") == F.lit(params.viewer_id)).alias("is_user_organizer"))
-            .join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
             .join(proc_entries, "procedure_id", "left"))
-    if viewer_only:
-        side = side.filter(F.col("is_user_organizer").eqNullSafe(True)
-                           | F.col("procedure_is_user_customer").eqNullSafe(True))
-    return side
 
 
 def attach_procedure_details(tasks: DataFrame, tables: Tables, params: CalendarParams) -> DataFrame:
     """Add what the feed shows of each task's procedure, all but the nested document."""
     procs = ops.procedure_view(tables.procedures).withColumn("archived", F.col("date_archived").isNotNull())
-    details = (procs.join(procedures_due_in_window(tables, params), "procedure_id", "left_semi")
-               .join(ops.lot_counts(tables.lots), "procedure_id", "left"))
+    details = procs.join(ops.lot_counts(tables.lots), "procedure_id", "left")
     details = parties.with_feature_flag(with_protocol_status(details, tables), active_grants(tables, params))
     details = ops.with_registry_numbers(parties.attach_organizer(details, tables.contragents, tables.users))
     return tasks.join(details.drop("organizer_contragent_id", ops.UNIFIED), "procedure_id")
 
 
-def procedures_due_in_window(tables: Tables, params: CalendarParams) -> DataFrame:
-    """Procedures with at least one task (of any kind) due in the window.
+def due_in_window(tables: Tables, params: CalendarParams) -> Tables:
+    """The tables with only those current procedures that have a task (of any kind) due in the window.
 
     Merge groups never span procedures, so a procedure without such a task
     cannot put a row in the feed; dropping it before the dedupe is safe.  The
     date test reaches the task scan as a pushed filter.
     """
-    due = tables.calendar_todos.filter(clock.in_window(F.col("date"), params))
-    return due.select("procedure_id").distinct()
+    due = tables.calendar_todos.filter(clock.in_window(F.col("date"), params)).select(F.col("procedure_id").alias("id"))
+    return tables.replace(procedures=tables.procedures.filter(F.col("actual").eqNullSafe(True)).join(
+        due.distinct(), "id", "left_semi").select(*tables.procedures.columns))
 
 
 def lot_side(tables: Tables, rollup: DataFrame) -> DataFrame:
@@ -158,38 +149,48 @@ def lot_side(tables: Tables, rollup: DataFrame) -> DataFrame:
             .join(lot_entries, "lot_id", "left"))
 
 
-def lots_of_viewer(tables: Tables, params: CalendarParams) -> DataFrame:
-    """Lots of the procedures that the viewer organises or has a current customer link to.
+def tables_of_viewer(tables: Tables, params: CalendarParams) -> tuple[Tables, DataFrame]:
+    """The tables of the procedures in the feed's window that the viewer organises or buys under, and their lots.
 
-    Customer entries never span procedures, so those of other procedures need
-    not be rolled up for this viewer.
+    No other procedure can contribute a visible task.  These few are found and written once, with their
+    lots and customer links, so the many joins on them do not read the whole tables again.
+    The lots stay whole among the tables, as a task may name a lot of another procedure.
     """
-    organised = tables.procedures.filter(F.col("organizer_contragent_id") == params.viewer_id).select(
-        F.col("id").alias("procedure_id"))
+    due = due_in_window(tables, params)
     linked = tables.lot_customers.filter(
-        F.col("actual").eqNullSafe(True) & (F.col("customer_id") == params.viewer_id))
-    bought = tables.lots.join(linked.select(F.col("lot_id").alias("id")), "id", "left_semi").select("procedure_id")
-    return tables.lots.join(organised.union(bought), "procedure_id", "left_semi").select(*tables.lots.columns)
-
-
-def eligible_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS,
-                   viewer_only: bool = True) -> DataFrame:
-    """Live, typed tasks the viewer may see, with every pre-dedupe attribute."""
-    lots = lots_of_viewer(tables, params) if viewer_only else tables.lots
-    rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, lots, params.viewer_id)
-    typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
-    joined = (typed.join(procedure_side(tables, params, rollup, viewer_only), "procedure_id", "inner")
-              .join(lot_side(tables, rollup), "lot_id", "inner"))
+        F.col("actual").eqNullSafe(True) & (F.col("customer_id") == params.viewer_id)).select(F.col("lot_id").alias("id"))
+    bought = (tables.lots.join(linked, "id", "left_semi").select(F.col("procedure_id").alias("id")).distinct()
+              .withColumn("bought", F.lit(True)))
+    mine = (F.col("organizer_contragent_id") == params.viewer_id) | F.col("bought")
+    procs = written(due.procedures.join(bought, "id", "left").filter(mine).select(*tables.procedures.columns), "own-procedures")
+    lots = written(tables.lots.join(procs.select(F.col("id").alias("procedure_id")), "procedure_id", "left_semi")
+                   .select(*tables.lots.columns), "own-lots")
+    links = written(tables.lot_customers.join(lots.select(F.col("id").alias("lot_id")), "lot_id", "left_semi")
+                    .select(*tables.lot_customers.columns), "own-links")
+    return tables.replace(procedures=procs, lot_customers=links), lots
+
+
+def eligible_tasks(own: Tables, lots: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Live, typed tasks the viewer may see, with every pre-dedupe attribute (see :func:`tables_of_viewer`)."""
+    rollup = written(parties.customer_rollup(own.lot_customers, own.contragents, lots, params.viewer_id), "own-customers")
+    typed = ops.attach_task_type(own.calendar_todos, own.vocab_calendar_todo_types)
+    joined = (typed.join(procedure_side(own, params, rollup), "procedure_id", "inner")
+              .join(lot_side(own, rollup), "lot_id", "inner"))
     picked = parties.pick_customer_grain(joined)
     return ops.role_visibility(ops.trade_start_gate(picked))
 
 
-def merged_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Eligible tasks after the lot-number collapse and the dedupe, with status."""
-    eligible = ops.collapse_lot_number(eligible_tasks(tables, params))
+def merged_own_tasks(own: Tables, lots: DataFrame, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """Eligible tasks after the lot-number collapse and the dedupe, with status (see :func:`tables_of_viewer`)."""
+    eligible = ops.collapse_lot_number(eligible_tasks(own, lots, params))
     return ops.with_status(dedupe.dedupe_tasks(eligible), params)
 
 
+def merged_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
+    """The viewer's eligible tasks after the lot-number collapse and the dedupe, with status."""
+    return merged_own_tasks(*tables_of_viewer(tables, params), params)
+
+
 def present(df: DataFrame, params: CalendarParams, leading: tuple[str, ...] = ()) -> DataFrame:
     """Render the 43 feed columns in their published order, after any ``leading`` columns."""
     local_day = clock.business_day(F.col("date"), params)
@@ -225,8 +226,10 @@ def attach_procedure_events(tasks: DataFrame, tables: Tables) -> DataFrame:
 
 def feed_rows(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
     """The feed before presentation: merged tasks with their procedure, steps, labels and protocols."""
-    due = ops.date_window(merged_tasks(tables, params), params)
-    particip = parties.participating_procedures(tables.lots, tables.lot_customers, params.viewer_id)
+    own, lots = tables_of_viewer(tables, params)
+    due = written(ops.date_window(merged_own_tasks(own, lots, params), params), "own-tasks")
+    tables = own.replace(lots=lots)
+    particip = parties.participating_procedures(lots, own.lot_customers, params.viewer_id)
     detailed = attach_procedure_details(due, tables, params).join(
         particip.withColumn("participates", F.lit(True)), "procedure_id", "left")
     return attach_procedure_events(with_document(detailed), tables)
@@ -255,7 +258,7 @@ def all_viewers_tasks(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -
     """
     rollup = parties.customer_rollup(tables.lot_customers, tables.contragents, tables.lots,
                                      params.viewer_id)
-    side = procedure_side(tables, params, rollup, viewer_only=False)
+    side = procedure_side(due_in_window(tables, params), params, rollup)
     typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
     joined = (typed.join(side, "procedure_id", "inner")
               .join(lot_side(tables, rollup), "lot_id", "inner"))
@@ -306,7 +309,8 @@ def feed_rows_all_viewers(tables: Tables, params: CalendarParams = DEFAULT_PARAM
     due = ops.date_window(merged_tasks_all_viewers(tables, params), params)
     participants = parties.procedure_participants(tables.lots, tables.lot_customers).select(
         "procedure_id", F.col("contragent_id").alias("viewer_id"), F.lit(True).alias("participates"))
-    detailed = attach_procedure_details(due.join(participants, ["procedure_id", "viewer_id"], "left"), tables, params)
+    detailed = attach_procedure_details(due.join(participants, ["procedure_id", "viewer_id"], "left"),
+                                        due_in_window(tables, params), params)
     return present(attach_procedure_events(with_document(detailed), tables), params, leading=("viewer_id",))
 
 

@@ -73,6 +73,6 @@ def test_dedupe_limits_each_key_before_its_shuffle(tables):
 
 
 def test_window_test_reaches_the_task_scan(tables):
-    plan = feed.calendar_feed(tables)._jdf.queryExecution().executedPlan().toString()
+    plan = feed.due_in_window(tables, DEFAULT_PARAMS).procedures._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "calendar_todos" in line and "PushedFilters" in line]
     assert any("GreaterThanOrEqual(date" in line and "LessThan(date" in line for line in scans)
