@@ -11,14 +11,15 @@ so a short one does not shorten the steps of the long ones.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import once, saved
+from tenderclock.llm.shared import once
+from tenderclock.session import written as saved
 
 #: Capitals become small letters, and every ASCII character but letters and digits a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -143,19 +144,14 @@ def _slices(texts: pd.Series, most: int = 8 << 20) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def _mark(key: str, shipped, keep_text: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = shipped.value
-        search = once(key, lambda: StringSearch(list(items)))
-        for batch in batches:
-            for part in map(batch.iloc.__getitem__, _slices(batch["text"])):
-                n_words, hits, found = overlaps(part["text"].tolist(), search, items)
-                out = pd.DataFrame({
-                    "id": part["id"], "n_words": n_words,
-                    "hits": [np.union1d(a, b).astype(np.int32) for a, b in zip(part["hits"], hits)],
-                    "items": [list(a) + b for a, b in zip(part["items"], found)]}, index=part.index)
-                yield out.assign(text=part["text"]) if keep_text else out
-    return run
+def _mark(key: str, shipped) -> Callable:
+    @F.pandas_udf("n_words long, hits array<int>, items array<string>")
+    def mark(texts: pd.Series) -> pd.DataFrame:
+        search = once(key, lambda: StringSearch(list(shipped.value)))
+        found = [overlaps(texts.iloc[part].tolist(), search, shipped.value) for part in _slices(texts)]
+        return pd.DataFrame({name: [v for part in found for v in part[i]]
+                             for i, name in enumerate(("n_words", "hits", "items"))})
+    return mark
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -185,18 +181,17 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
                   .mapInPandas(cut, "window binary, item string").distinct(), "benchmark-windows")
     size = tests.agg(F.sum(F.octet_length("window") + F.coalesce(F.octet_length("item"), F.lit(0)))).first()[0] or 0
     parts = size // at_once + 1
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"),
-                            F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
-    kind = dict(rows.dtypes)["id"]
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     for part in range(parts):
         items: dict[bytes, list[str]] = {}
         for row in tests.filter(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).toLocalIterator():
             items.setdefault(bytes(row.window), []).extend([] if row.item is None else [row.item])
-        last = part == parts - 1
-        rows = rows.mapInPandas(_mark(uuid.uuid4().hex, spark.sparkContext.broadcast(items), not last),
-                                f"id {kind}, n_words long, hits array<int>, items array<string>"
-                                + ("" if last else ", text binary"))
-        if not last:
-            rows = saved(rows, "benchmark-passages")
-    return rows.select(F.col("id").alias(id_col), "n_words", "hits",
-                       F.array_sort(F.array_distinct("items")).alias("items"))
+        found = _mark(uuid.uuid4().hex, spark.sparkContext.broadcast(items))(F.col("text"))
+        if not part:
+            rows = rows.withColumn("found", found)
+        else:
+            both = saved(rows.withColumn("more", found), "benchmark-passages")
+            rows = both.select("id", "text", F.struct(
+                "found.n_words", *[F.array_sort(F.array_union(f"found.{c}", f"more.{c}")).alias(c)
+                                   for c in ("hits", "items")]).alias("found"))
+    return rows.select(F.col("id").alias(id_col), "found.*")

@@ -23,7 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import components, merge_sets, saved, whole_groups
+from tenderclock.llm.shared import merge_sets, whole_groups
+from tenderclock.operators.components import components
+from tenderclock.session import written as saved
 
 BITS = 64
 #: Odd factors; multiplying hashes by one of them puts them into an order of its own.

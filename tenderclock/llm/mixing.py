@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import saved
+from tenderclock.session import written as saved
 
 
 class IdealStream:

@@ -23,7 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import components, merge_sets, saved
+from tenderclock.llm.shared import merge_sets
+from tenderclock.operators.components import components
+from tenderclock.session import written as saved
 
 
 def directions(dims: int, lines: int, seed: int = 20) -> np.ndarray:

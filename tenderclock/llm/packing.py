@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderclock.llm.fingerprints import fingerprint, link_fingerprints, passage_keys
-from tenderclock.llm.shared import saved
+from tenderclock.session import written as saved
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -118,10 +118,13 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, id_col: str = "do
         bits = cluster_bits([() if m is None else m for m in rows["marks"]])
         owners = [0 if n < 0 or not one_per_source else 1 << int(n) for n in source]
         bins, starts = best_fit(rows["n_bytes"].tolist(), owners, bits, capacity)
-        return pd.DataFrame({"id": rows["id"], "piece": rows["piece"], "n_bytes": rows["n_bytes"],
+        return pd.DataFrame({"id": rows["id"], "named": rows["named"], "piece": rows["piece"], "n_bytes": rows["n_bytes"],
                              "sequence": (rows["pack"].to_numpy() << 24) + bins, "start": starts})
 
     kind = dict(sizes.dtypes)["id"]
-    packed = pieces.drop("size", "row", "place").groupBy("pack").applyInPandas(
-        pack, f"id {kind}, piece int, n_bytes long, sequence long, start long")
-    return packed.withColumnRenamed("id", id_col)
+    # a column of numbers with nulls would lose digits in Python, so a null id goes there as 0 and a mark
+    marked = pieces.drop("size", "row", "place").withColumns({
+        "named": F.col("id").isNotNull(), "id": F.coalesce("id", F.lit(0).cast(kind))})
+    packed = marked.groupBy("pack").applyInPandas(
+        pack, f"id {kind}, named boolean, piece int, n_bytes long, sequence long, start long")
+    return packed.withColumn("id", F.when(F.col("named"), F.col("id"))).drop("named").withColumnRenamed("id", id_col)

@@ -22,16 +22,17 @@ from tenderclock.llm.shared import WordTable
 
 SHAPES = 256
 REPEATED = SHAPES - 1  # stands for a word equal to the one before it
+LONGEST = 24  # longer runs without white space count as several words
 
 
 def shape(word: str) -> int:
     """The bucket of a word's outline: its runs of capitals, small letters, digits and signs, and its length."""
     outline = []
-    for c in word[:64]:
+    for c in word:
         kind = ("A" if c.isupper() else "a") if c.isalpha() else "9" if c.isdigit() else c
         if not outline or outline[-1] != kind:
             outline.append(kind)
-    return zlib.crc32(f"{''.join(outline[:6])}{min(len(word), 12) // 3}".encode("utf-8", "replace")) % REPEATED
+    return zlib.crc32(f"{''.join(outline)}{min(len(word), 12) // 3}".encode("utf-8", "replace")) % REPEATED
 
 
 @lru_cache(maxsize=1)
@@ -39,6 +40,14 @@ def _shapes() -> WordTable:
     return WordTable(shape)
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text; texts without spaces and other long runs are cut into pieces."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
+
+
 def passages(texts: list[str | None], words: int = 120) -> tuple[np.ndarray, np.ndarray]:
     """Word-shape frequencies of every passage of every text, and where each text's passages begin.
 
@@ -46,7 +55,7 @@ def passages(texts: list[str | None], words: int = 120) -> tuple[np.ndarray, np.
     is one passage without words.
     """
     table = _shapes()
-    split = [(t or "").split() for t in texts]
+    split = list(map(words_of, texts))
     length = np.array([len(s) for s in split], np.int64)
     count = np.maximum(1, -(-length // words))
     begin = np.cumsum(count) - count
@@ -123,7 +132,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
               .orderBy(F.xxhash64("id"), "id", "label").limit(sample).toPandas().drop_duplicates("id"))
     if chosen.empty:
         return None
-    texts = (documents.filter(F.col(id_col).isin([int(i) for i in chosen["id"]]) & (F.length(text_col) <= longest))
+    texts = (documents.filter(F.col(id_col).isin(chosen["id"].tolist()) & (F.length(text_col) <= longest))
              .select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).limit(2 * sample).toPandas())
     rows = texts.drop_duplicates("id").merge(chosen, on="id").sort_values("id")
     if rows.empty:

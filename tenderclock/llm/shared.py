@@ -9,18 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderclock.session import new_run_dir
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and go on from the written table.
-
-    What follows then neither repeats the work nor depends on executors that
-    may be lost.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,31 +88,3 @@ def merge_sets(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         apart = a != b
         a, b = a[apart], b[apart]
         parent[np.maximum(a, b)] = np.minimum(a, b)
-
-
-def components(links: DataFrame, label: str) -> DataFrame:
-    """The smallest id reachable from each linked id: ``(id, component_id)``.
-
-    ``links`` has the long columns ``a`` and ``b``.  Alternating star
-    contractions keep the links fewer than the ids they join and need a number
-    of rounds that grows with the logarithm of the longest chain.  Each round is
-    written to the shared work folder.  Ids without a link are not returned.
-    """
-    edges = saved(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m"))
-                  .filter("v != m").distinct(), label)
-    seen = None
-    while True:
-        both = edges.union(edges.select(F.col("m"), F.col("v"))).toDF("v", "m")
-        low = both.groupBy("v").agg(F.min("m").alias("low")).select(
-            "v", F.least("v", "low").alias("low"))
-        large = both.join(low, "v").filter("m > v").select(F.col("m").alias("v"), F.col("low").alias("m"))
-        low = large.groupBy("v").agg(F.min("m").alias("low"))
-        small = large.join(low, "v").select(F.explode(F.array(
-            F.struct("v", F.col("low").alias("m")),
-            F.struct(F.col("m").alias("v"), F.col("low").alias("m")))).alias("e")).select("e.*")
-        edges = saved(small.filter("v != m").distinct(), label)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "m").cast("decimal(20,0)"))).first()
-        if now == seen:
-            return edges.select(F.col("v").alias("id"), F.col("m").alias("component_id")).union(
-                edges.select("m", "m").distinct())
-        seen = now

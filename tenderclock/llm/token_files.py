@@ -10,103 +10,134 @@ documents, or only the counters, without touching the rest.
 from __future__ import annotations
 
 import hashlib
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import WordTable, once
-
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-
+from tenderclock.llm.shared import once
 
 class Encoder:
-    """Encodes whole texts with a byte-level tokenizer, each distinct word once.
+    """Encodes whole texts with a byte-level tokenizer, each distinct word of a batch once.
 
     Such tokenizers never join a word to what stands before the single space in
-    front of it, so a text may be cut there and its parts encoded on their own.
-    New words are encoded many at a time, with tabs between them.  With
+    front of it, so a text may be cut there and its pieces encoded on their own.
+    Pieces are encoded many at a time, with tabs between them.  With
     ``special_tokens``, texts that hold the string of one are encoded in one piece.
     """
 
-    def __init__(self, tokenizer: str, special_tokens: bool = False, limit: int = 700_000) -> None:
+    def __init__(self, tokenizer: str, special_tokens: bool = False) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = not special_tokens
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [token.content for token in added] if special_tokens else []
-        self.limit = limit
-        self.parts = WordTable(self._ids, 50_000)
-        self.words: dict[str, bytes | None] = {}  # None: white space touches the space before it
-        self.tab = self._ids("\t")
-
-    def _ids(self, text: str) -> bytes:
-        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str], at_once: int = 200) -> None:
-        """Encode each of the words behind a space, unless it is known."""
-        new = words - self.words.keys()
-        if len(self.words) + len(new) > self.limit:
-            self.words, new = {}, words
-        plain = []
-        for word in new:
-            if not word or word[0].isspace() or word[-1].isspace():
-                self.words[word] = None
-            elif "\t" in word:
-                self.words[word] = self._ids(" " + word)
-            else:
-                plain.append(word)
-        tab = np.frombuffer(self.tab, "<u4")[0]
-        for start in range(0, len(plain), at_once):
-            part = plain[start:start + at_once]
-            ids = self._ids(f" {'\t '.join(part)}\t")
-            begin = 0
-            for word, end in zip(part, (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == tab)).tolist(), strict=True):
-                self.words[word] = ids[begin:end]
-                begin = end + 4
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        whole = {i for i, t in enumerate(texts) if t and any(token in t for token in self.special)}
-        split = [(t or "").split(" ") if i not in whole else [""] for i, t in enumerate(texts)]
-        self._learn({word for words in split for word in words[1:]})
-        return [b"" if not text else self._ids(text) if i in whole else self._join(text, words)
-                for i, (text, words) in enumerate(zip(texts, split))]
-
-    def _join(self, text: str, words: list[str]) -> bytes:
-        if words[0] and not words[0][-1].isspace():
-            try:
-                return self.parts[words[0]] + b"".join(map(self.words.__getitem__, words[1:]))
-            except TypeError:
-                pass
-        return b"".join(map(self.parts.__getitem__, BEFORE_WORD.split(text)))
-
-
-def _encode(key: tuple, shipped, end_id: int, special_tokens: bool, rows: int = 1000):
-    end = np.array([end_id], "<u4").tobytes()
-
+        self.special = [token.content.encode() for token in added] if special_tokens else []
+        self.tab, = self._ids(["\t"])[0]
+
+    def _ids(self, pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32)
+                for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where pieces begin: at every text, and at single spaces between characters that are surely no white space."""
+        at = np.flatnonzero(data[2:-1] == 32) + 2
+        before, last, after = data[at - 2], data[at - 1], data[at + 1]
+        # two-byte characters from U+00C0 on are no white space; some of those with these first bytes are
+        solid = np.where(last < 128, last > 32, (before >= 0xC3) & (before < 0xE0))
+        solid &= (after > 32) & ~np.isin(after, [0xC2, 0xE1, 0xE2, 0xE3])
+        at = at[solid]
+        if self.special:
+            body = data.tobytes()
+            whole = [t for token in self.special if token in body
+                     for t, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if body.find(token, a, b) >= 0]
+            at = at[~np.isin(np.searchsorted(bounds, at, side="right") - 1, whole)] if whole else at
+        cuts = np.sort(np.concatenate([bounds[:-1], at]), kind="stable")
+        return cuts[np.diff(cuts, prepend=-1) > 0]
+
+    def _encode_pieces(self, pieces: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids in a row, and how many each has."""
+        joined = np.array([p[0] == " " and "\t" not in p and not p[1:2].isspace() and not p[-1].isspace()
+                           for p in pieces], bool)
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        alike, other = [pieces[i] for i in order[:joined.sum()]], [pieces[i] for i in order[joined.sum():]]
+        found, counts = [], []
+        for start in range(0, len(alike), at_once):
+            ids, = self._ids(["\t".join(alike[start:start + at_once]) + "\t"])
+            ends = np.flatnonzero(ids == self.tab)
+            counts.append(np.diff(ends, prepend=-1) - 1)
+            found.append(np.delete(ids, ends))
+        rest = self._ids(other)
+        flat = np.concatenate([np.empty(0, np.uint32), *found, *rest])
+        counts = np.concatenate([np.empty(0, np.int64), *counts, np.array([len(r) for r in rest], np.int64)])
+        begin = np.cumsum(counts) - counts
+        back = np.argsort(order)
+        return _ranges(flat, begin[back], counts[back]), counts[back]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text followed by ``end_id``, and how many each has."""
+        texts = pc.fill_null(texts, "")
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        starts = self._cuts(data, bounds)
+        starts = starts[starts < len(data)]
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)),
+                                             pa.py_buffer(data)).dictionary_encode()
+        flat, counts = self._encode_pieces(pieces.dictionary.to_pylist())
+        flat, counts = np.append(flat, np.uint32(end_id)), np.append(counts, 1)
+        # the end id is one more piece, behind the last piece of every text
+        used = np.insert(pieces.indices.to_numpy(), np.searchsorted(starts, bounds[1:]), len(counts) - 1)
+        size = counts[used]
+        ids = _ranges(flat, (np.cumsum(counts) - counts)[used], size)
+        ends = np.cumsum(size)[np.flatnonzero(used == len(counts) - 1)]
+        return ids, np.diff(ends, prepend=0)
+
+
+def _ranges(values: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from each ``begin`` on, one after the other."""
+    place = np.cumsum(counts) - counts
+    return values[np.repeat(begin - place, counts) + np.arange(int(counts.sum()))]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], most: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``most`` bytes of text, or a single longer text."""
+    held, size = [], 0
+    for batch in batches:
+        length = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(batch):
+            before = length[start - 1] if start else 0
+            stop = max(int(np.searchsorted(length, before + most - size, side="right")), start + (not held))
+            if stop > start:
+                held.append(batch.slice(start, stop - start))
+                size += int(length[stop - 1] - before)
+            if stop < len(batch):
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            start = stop
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _encode(key: tuple, shipped, end_id: int, special_tokens: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = once(key, lambda: Encoder(shipped.value, special_tokens))
         shard, position = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for start in range(0, len(batch), rows):
-                part = batch.slice(start, rows)
-                found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
-                count = np.array([len(f) // 4 for f in found], np.int64)
-                ends = np.cumsum(count)
-                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.full(len(part), shard, np.int32)), pa.array(position + ends - count),
-                     pa.array(count), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), ids)],
-                    names=["id", "shard", "position", "n_tokens", "ids"])
-                position += int(ends[-1])
+        for part in _stretches(batches):
+            found, count = encoder.encode(part.column(1), end_id)
+            ends = np.cumsum(count)
+            ids = pa.Array.from_buffers(pa.int32(), len(found), [None, pa.py_buffer(found.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(np.full(len(part), shard, np.int32)), pa.array(position + ends - count),
+                 pa.array(count), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), ids)],
+                names=["id", "shard", "position", "n_tokens", "ids"])
+            position += len(found)
     return run
 
 

@@ -10,15 +10,14 @@ best one as the part itself does: no later one can be nearer.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import saved
 from tenderclock.llm.whole_vectors import stacked, total, whole_vectors
+from tenderclock.session import written as saved
 
 
 class Codebook:
@@ -98,18 +97,17 @@ def encode_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         books = [Codebook(np.where(part[:, -1:] > 0, part[:, :-1] // np.maximum(part[:, -1:], 1), book.entries))
                  for book, part in zip(books, held)]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                found = [book.nearest(part) for book, part in zip(books, _cut(stacked(batch["x"]), parts))]
-                codes = np.stack([entry for entry, _ in found], axis=1)
-                error = np.sum([distance for _, distance in found], axis=0)
-                yield batch.drop(columns="x").assign(code=[bytes(c).hex() for c in codes.astype(np.uint8)],
-                                                     error=[int(e) for e in error])
+    @F.pandas_udf("code string, error long")
+    def encode(vectors: pd.Series) -> pd.DataFrame:
+        if vectors.empty:
+            return pd.DataFrame({"code": [], "error": []})
+        found = [book.nearest(part) for book, part in zip(books, _cut(stacked(vectors), parts))]
+        codes = np.stack([entry for entry, _ in found], axis=1)
+        error = np.sum([distance for _, distance in found], axis=0)
+        return pd.DataFrame({"code": [bytes(c).hex() for c in codes.astype(np.uint8)], "error": [int(e) for e in error]})
 
     digest = hashlib.sha256(",".join(str(v) for b in books for v in b.entries.ravel()).encode()).hexdigest()
-    kind = dict(rows.dtypes)["label"]
-    coded = saved(rows.mapInPandas(encode, f"id long, label {kind}, code string, error long"), "vector-codes")
+    coded = saved(rows.select("id", "label", encode("x").alias("c")).select("id", "label", "c.*"), "vector-codes")
     return coded.select(F.col("id").alias(id_col), "label", "code", "error", F.lit(digest).alias("codebooks"))
 
 

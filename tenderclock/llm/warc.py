@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import saved
+from tenderclock.session import written as saved
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -98,10 +98,15 @@ def seek_table(file, size: int) -> list[tuple[int, int]]:
     return frames
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there; Spark's names for S3 are understood too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _page_record(page, date: str) -> tuple[str, bytes]:
-    name = f"urn:page:{'' if pd.isna(page.id) else int(page.id)}"
+    name = f"urn:page:{page.id or ''}"
     digest = base64.b32encode(bytes.fromhex(page.sha)).decode()
-    revisit = not pd.isna(page.first_id) and page.first_id != page.id
+    revisit = page.first_id is not None and page.first_id != page.id
     payload = b"" if revisit else (page.payload or "").encode("utf-8", "replace")
     url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", page.url or "")
     return name, record({
@@ -109,7 +114,7 @@ def _page_record(page, date: str) -> tuple[str, bytes]:
         "WARC-Target-URI": url or None, "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Payload-Length": str(int(page.payload_bytes)),
         "WARC-Profile": IDENTICAL if revisit else None,
-        "WARC-Refers-To": f"<urn:page:{int(page.first_id)}>" if revisit else None}, HTTP + payload)
+        "WARC-Refers-To": f"<urn:page:{page.first_id}>" if revisit else None}, HTTP + payload)
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -132,7 +137,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         "warc-repeated")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root)
         name = f"{uuid.uuid4().hex}.warc.zst"
         columns = ["record_id", "frame_start", "frame_bytes", "offset", "n_bytes"]
@@ -145,7 +150,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 yield pd.DataFrame(index, columns=columns).assign(bundle=name)
             yield pd.DataFrame(writer.finish(), columns=columns).assign(bundle=name)
 
-    return saved(rows.join(repeated, "sha", "left").mapInPandas(write, INDEX), "warc-index")
+    _store(folder)  # a folder that cannot be written is an error before any work
+    # ids go to Python as text: a column of numbers with nulls would lose digits there
+    named = rows.join(repeated, "sha", "left").withColumns({c: F.col(c).cast("string") for c in ("id", "first_id")})
+    return saved(named.mapInPandas(write, INDEX), "warc-index")
 
 
 def read_archives(spark: SparkSession, index: DataFrame, folder: str) -> DataFrame:
@@ -156,7 +164,7 @@ def read_archives(spark: SparkSession, index: DataFrame, folder: str) -> DataFra
     The digest and length of a stored payload are computed anew and checked.
     """
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for batch in batches:
             for name in batch["bundle"]:
                 with store.open_input_file(f"{root}/{name}") as file:
@@ -164,7 +172,7 @@ def read_archives(spark: SparkSession, index: DataFrame, folder: str) -> DataFra
                                        columns=["bundle", "frame_start", "frame_bytes"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for batch in batches:
             for name, group in batch.groupby("bundle"):
                 with store.open_input_file(f"{root}/{name}") as file:
@@ -198,7 +206,7 @@ def _parsed(item: tuple[dict[str, str], bytes]) -> tuple:
 def read_record(folder: str, bundle: str, frame_start: int, frame_bytes: int, offset: int, n_bytes: int
                 ) -> tuple[dict[str, str], bytes]:
     """Headers and block of the one record that an index row points to."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store(folder)
     with store.open_input_file(f"{root}/{bundle}") as file:
         file.seek(frame_start)
         frame = zstandard.ZstdDecompressor().decompress(file.read(frame_bytes))

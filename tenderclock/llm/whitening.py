@@ -10,7 +10,7 @@ and is corrected no more.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from decimal import Decimal
 
 import numpy as np
@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderclock.llm.shared import saved
 from tenderclock.llm.whole_vectors import stacked, total, whole_vectors
+from tenderclock.session import written as saved
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -130,17 +130,19 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
         found = total(fit, moments) / n
         error = float(np.abs(found[:-1] - np.outer(found[-1], found[-1]) - np.eye(len(values))).max())
 
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                x = stacked(batch["x"])
-                apart = n * x - sums
-                exact = apart if np.square(apart.astype(float)).sum(axis=1).max() < 2.0 ** 62 else apart.astype(object)
-                yield pd.DataFrame({"id": batch["id"], "whitened": list(centred(x) @ to_white),
-                                    "deviation": [Decimal(int(d)) for d in (exact * exact).sum(axis=1)]})
+    @F.pandas_udf("whitened array<double>, deviation decimal(38,0)")
+    def project(vectors: pd.Series) -> pd.DataFrame:
+        if vectors.empty:
+            return pd.DataFrame({"whitened": [], "deviation": []})
+        x = stacked(vectors)
+        apart = n * x - sums
+        exact = apart if np.square(apart.astype(float)).sum(axis=1).max() < 2.0 ** 62 else apart.astype(object)
+        return pd.DataFrame({"whitened": list(centred(x) @ to_white),
+                             "deviation": [Decimal(int(d)) for d in (exact * exact).sum(axis=1)]})
 
     shares = F.array(*[F.lit(float(v / variance)) for v in values]) if len(values) else F.array().cast("array<double>")
-    white = rows.select("id", "x").mapInPandas(project, "id long, whitened array<double>, deviation decimal(38,0)")
-    return white.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    white = rows.select("id", project("x").alias("p")).select(
+        "id", "p.deviation", F.posexplode("p.whitened").alias("place", "whitened"))
+    return white.select(
         F.col("id").alias(id_col), (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"),
         "deviation", "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderclock.llm.near_vectors import usable
-from tenderclock.llm.shared import saved
+from tenderclock.session import written as saved
 
 LARGEST = 2.0 ** 62
 
@@ -34,17 +34,17 @@ def whole_vectors(vectors: DataFrame, scale: float, offset: int = 0, id_col: str
     most = rows.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
     dims = most.dims if most else 0
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                x = np.floor(scale * np.stack(batch.pop("vector").to_numpy()))
-                if np.abs(x).max() >= LARGEST:
-                    raise OverflowError("a vector holds a part that is too large for a 64-bit integer")
-                yield batch.assign(x=[row.tobytes() for row in x.astype(np.int64) + offset])
+    @F.pandas_udf("binary")
+    def pack(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return vectors
+        x = np.floor(scale * np.stack(vectors.to_numpy()))
+        if np.abs(x).max() >= LARGEST:
+            raise OverflowError("a vector holds a part that is too large for a 64-bit integer")
+        return pd.Series([row.tobytes() for row in x.astype(np.int64) + offset])
 
     kept = rows.filter(F.size("vector") == dims)
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.drop("vector").dtypes)
-    return saved(kept.mapInPandas(pack, f"{schema}, x binary"), "whole-vectors"), dims
+    return saved(kept.withColumn("x", pack("vector")).drop("vector"), "whole-vectors"), dims
 
 
 def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tenderclock.llm import fingerprints, jobs, language_id, mixing, packing, quality, token_counts, token_files
-from tenderclock.llm.shared import components
+from tenderclock.operators.components import components
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, lang string, score double, component_id long"
@@ -149,6 +149,25 @@ def test_quality_of_odd_documents(spark):
         assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found)
 
 
+def test_quality_counts_whole_texts_without_spaces():
+    """Made-up text without spaces: its end counts as much as its beginning."""
+    encoded = quality.passages(["语" * 3000, "语" * 1500 + "1" * 1500, "a-b" * 40 + "文", "a-b" * 40 + "7"])[0]
+    assert abs(encoded[0] - encoded[1]).max() > 0.1 and abs(encoded[2] - encoded[3]).max() > 0
+
+
+def test_quality_takes_ids_of_any_kind(spark):
+    rows = [(f"d{i}", "good words here" if i % 2 else "1 2 3 ! ?", i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(df, quality.learn_quality(df, df)).collect()}
+    assert scores["d1"] > 0.5 > scores["d2"]
+
+
+def test_packing_keeps_large_ids_beside_null_ones(spark):
+    ids = [None, *(2 ** 60 + 2 * i + 1 for i in range(20))]
+    df = spark.createDataFrame([(i, f"text {i}", f"s{n}") for n, i in enumerate(ids)], "doc_id long, text string, source string")
+    assert sorted(r.doc_id or 0 for r in packing.pack_documents(df).collect()) == sorted(i or 0 for i in ids)
+
+
 @pytest.mark.parametrize("weights, blocks", [
     ([5, 3, 1.5, 0.01], [5000, 3000, 1500, 10]),
     ([1 / 3] + [2 / 3 / 250] * 250, [20_000] + [160] * 250),

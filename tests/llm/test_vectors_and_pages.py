@@ -66,11 +66,11 @@ def test_needed_collisions_keep_pairs_at_the_threshold():
 
 
 def test_top_k_matches_brute_force(spark):
-    df = odd_vectors(spark)
+    large = [(3000 + 50 * i, [float(3 ** i * 10 ** 5)] * 12, 0, 1, 1) for i in range(4)]
+    df = odd_vectors(spark).filter("vec_id is null or vec_id != 1007").union(spark.createDataFrame(large, SCHEMA))
     usable = [r for r in df.collect() if r.vec_id is not None and r.embedding and None not in r.embedding
               and np.isfinite(r.embedding).all()]
-    whole = {r.vec_id: np.clip(np.floor(256 * np.array(r.embedding, float)), -2.0 ** 27, 2.0 ** 27).astype(np.int64)
-             for r in usable}
+    whole = {r.vec_id: np.floor(256 * np.array(r.embedding, float)).astype(np.int64).astype(object) for r in usable}
     expected = []
     for q in (i for i in whole if i % 50 == 0):
         scored = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
@@ -83,7 +83,7 @@ def test_top_k_matches_brute_force(spark):
 
 def test_archives_give_back_every_page(spark, tmp_path):
     """Made-up pages with repeated, null and empty payloads beside the given ones."""
-    made = [(10_000 + i, u, h, "x") for i, (u, h) in enumerate([
+    made = [(2 ** 60 + 2 * i + 1, u, h, "x") for i, (u, h) in enumerate([
         ("http://a.example/ x\r\ny", "<p>same</p>"), (None, "<p>same</p>"), ("", None), ("http://b.example", ""),
         ("http://c.example", "WARC/1.1\r\n\r\n" * 9), ("http://d.example", "é" * 3_000_000), (None, "<p>same</p>")])]
     given = spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").withColumn("record_type", F.lit("x"))
@@ -108,3 +108,4 @@ def test_archives_give_back_every_page(spark, tmp_path):
     for place in index.limit(20).collect():
         headers, _ = warc.read_record(folder, *place[1:])
         assert headers["WARC-Record-ID"] == f"<{place.record_id}>"
+
