@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderclock.llm import fingerprints, language_id, mixing, packing, quality
-from tenderclock.llm.shared import saved, table
+from tenderclock.llm.shared import table
+from tenderclock.session import written as saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
