@@ -26,11 +26,15 @@ class Encoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word of a batch once.
 
     Such tokenizers never join a word to what stands before the single space in
-    front of it, so a text may be cut there and its pieces encoded on their own.
+    front of it, so a text may be cut there and its pieces encoded on their own.  Many also keep
+    letters apart from the marks behind them and from a line break before them.
     Pieces are encoded many at a time, with tabs between them.  With
     ``special_tokens``, texts that hold the string of one are encoded in one piece.
     """
 
+    MARKS = np.isin(np.arange(256), list(b".,:;!?)"))
+    LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+
     def __init__(self, tokenizer: str, special_tokens: bool = False) -> None:
         from tokenizers import Tokenizer
 
@@ -39,6 +43,9 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [token.content.encode() for token in added] if special_tokens else []
         self.tab, = self._ids(["\t"])[0]
+        self.known: dict[str, bytes] = {}
+        whole, *parts = self._ids(["a.\nb\tc", "a", ".\n", "b", "\t", "c"])
+        self.letters_apart = np.array_equal(whole, np.concatenate(parts))
 
     def _ids(self, pieces: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32)
@@ -52,6 +59,11 @@ class Encoder:
         solid = np.where(last < 128, last > 32, (before >= 0xC3) & (before < 0xE0))
         solid &= (after > 32) & ~np.isin(after, [0xC2, 0xE1, 0xE2, 0xE3])
         at = at[solid]
+        if self.letters_apart:
+            letter = self.LETTERS[data]
+            marks = np.flatnonzero(self.MARKS[data[1:]] & letter[:-1]) + 1
+            lines = np.flatnonzero((data[1:-1] == 10) & letter[2:] & (data[:-2] > 32) & (data[:-2] < 128)) + 2
+            at = np.sort(np.concatenate([at, marks, lines]), kind="stable")
         if self.special:
             body = data.tobytes()
             whole = [t for token in self.special if token in body
@@ -60,24 +72,31 @@ class Encoder:
         cuts = np.sort(np.concatenate([bounds[:-1], at]), kind="stable")
         return cuts[np.diff(cuts, prepend=-1) > 0]
 
-    def _encode_pieces(self, pieces: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
-        """All pieces' ids in a row, and how many each has."""
-        joined = np.array([p[0] == " " and "\t" not in p and not p[1:2].isspace() and not p[-1].isspace()
-                           for p in pieces], bool)
-        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
-        alike, other = [pieces[i] for i in order[:joined.sum()]], [pieces[i] for i in order[joined.sum():]]
-        found, counts = [], []
+    def _learn(self, pieces: list[str], at_once: int = 200) -> None:
+        """Encode pieces that are not known yet.  Sorted ones go faster, as they share their first tokens."""
+        def joins(piece: str) -> bool:
+            begins = piece[0] == " " and not piece[1:2].isspace() or self.letters_apart and not piece[0].isspace()
+            return begins and not piece[-1].isspace() and "\t" not in piece
+
+        pieces.sort()
+        alike = list(filter(joins, pieces))
         for start in range(0, len(alike), at_once):
-            ids, = self._ids(["\t".join(alike[start:start + at_once]) + "\t"])
-            ends = np.flatnonzero(ids == self.tab)
-            counts.append(np.diff(ends, prepend=-1) - 1)
-            found.append(np.delete(ids, ends))
-        rest = self._ids(other)
-        flat = np.concatenate([np.empty(0, np.uint32), *found, *rest])
-        counts = np.concatenate([np.empty(0, np.int64), *counts, np.array([len(r) for r in rest], np.int64)])
-        begin = np.cumsum(counts) - counts
-        back = np.argsort(order)
-        return _ranges(flat, begin[back], counts[back]), counts[back]
+            part = alike[start:start + at_once]
+            ids, = self._ids(["\t".join(part) + "\t"])
+            body, begin = ids.tobytes(), 0
+            for piece, end in zip(part, (4 * np.flatnonzero(ids == self.tab)).tolist(), strict=True):
+                self.known[piece] = body[begin:end]
+                begin = end + 4
+        other = [piece for piece in pieces if piece not in self.known]
+        self.known.update((piece, ids.tobytes()) for piece, ids in zip(other, self._ids(other)))
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids in a row, and how many each has; they are remembered for the next batch."""
+        self._learn([piece for piece in pieces if piece not in self.known])
+        found = list(map(self.known.__getitem__, pieces))
+        if len(self.known) > 1_000_000:
+            self.known = dict(zip(pieces, found))
+        return np.frombuffer(b"".join(found), np.uint32), np.array(list(map(len, found)), np.int64) // 4
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and how many each has."""
