@@ -94,7 +94,7 @@ class Encoder:
         """All pieces' ids in a row, and how many each has; they are remembered for the next batch."""
         self._learn([piece for piece in pieces if piece not in self.known])
         found = list(map(self.known.__getitem__, pieces))
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 700_000:
             self.known = dict(zip(pieces, found))
         return np.frombuffer(b"".join(found), np.uint32), np.array(list(map(len, found)), np.int64) // 4
 
@@ -124,7 +124,7 @@ def _ranges(values: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.nda
     return values[np.repeat(begin - place, counts) + np.arange(int(counts.sum()))]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], most: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of up to ``most`` bytes of text, or a single longer text."""
     held, size = [], 0
     for batch in batches:
