@@ -101,6 +101,20 @@ def test_running_values_do_not_depend_on_how_groups_are_cut(spark):
             assert r.run == plain_total(v for k, i, v in rows if k == r.k and i <= r.i)
 
 
+def test_components_of_an_id_with_most_links(spark):
+    chance = random.Random(3)
+    links = [(9_000, i) if i % 2 else (i, 9_000) for i in range(1_000, 4_000)]
+    links += [(chance.randrange(5_000, 8_000), chance.randrange(5_000, 8_000)) for _ in range(1_200)]
+    links += [(1_000, 17), (8_500, 8_500), (None, 8_600)]
+    group = {}
+    for a, b in links:
+        if a is not None and a != b:
+            merged = group.get(a, {a}) | group.get(b, {b})
+            group.update(dict.fromkeys(merged, merged))
+    found = components(spark.createDataFrame(links, "a long, b long"), "test").collect()
+    assert sorted(map(tuple, found)) == sorted((i, min(ids)) for i, ids in group.items())
+
+
 def test_components_follow_chains_in_any_order(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
