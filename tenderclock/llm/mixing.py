@@ -1,11 +1,12 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source is cut into blocks of equal size, of which only the last may be shorter.
+Each source is cut into blocks of equal size, so no short last block takes a whole slot.
 In an ideal stream all sources flow at once, each at the rate of its weight; when one
 runs out, its weight goes to the others in proportion.  A block is released at the slot
 in which the ideal stream begins it and due by the slot in which it ends it, and every
-slot takes the released block with the earliest deadline.  At any point of the stream,
-each source is then less than one block away from its target.
+slot takes the released block with the earliest deadline.  After any number of slots,
+each source is then less than one block away from its target.  Blocks of different
+sources differ a little in size, or more if a source is smaller than a block.
 
 Releases and deadlines come from the exact weights over the whole stream, so no error
 adds up.  Nothing is dropped or repeated.
@@ -25,22 +26,20 @@ from tenderclock.session import written as saved
 
 
 class IdealStream:
-    """All sources flowing at once; ``sizes`` are in blocks, and the clock runs to ``sizes / weights``."""
-
-    def __init__(self, sizes: np.ndarray, weights: np.ndarray) -> None:
-        self.sizes, self.rates = sizes, weights / weights.sum()
-        self.blocks = np.ceil(sizes).astype(np.int64)
-        # a last block takes a whole slot, however short it is
-        full, end = (self.blocks - 1) / self.rates, sizes / self.rates
-        self.times = np.unique(np.concatenate([[0.0], full, end]))
+    """All sources flowing at once, each with a number of blocks and a weight; the clock runs to ``blocks / rates``."""
+
+    def __init__(self, blocks: np.ndarray, weights: np.ndarray) -> None:
+        self.blocks, self.rates = blocks, weights / weights.sum()
+        ends = blocks / self.rates
+        self.times = np.unique(np.append(ends, 0.0))
         self.slots = np.zeros(len(self.times))
-        for begin, stop, blocks in zip(full, end, self.blocks):
-            self.slots += np.interp(self.times, [0, begin, stop], [0, blocks - 1, blocks])
+        for end, count in zip(ends, blocks):
+            self.slots += np.interp(self.times, [0, end], [0, count])
 
     def windows(self, source: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot in which each block is released and the one before which it is due."""
         begin = np.interp(block / self.rates[source], self.times, self.slots)
-        end = np.interp(np.minimum(block + 1, self.sizes[source]) / self.rates[source], self.times, self.slots)
+        end = np.interp((block + 1) / self.rates[source], self.times, self.slots)
         # a millionth of a slot is rounding error
         return np.floor(begin + 1e-6).astype(np.int64), np.ceil(end - 1e-6).astype(np.int64)
 
@@ -52,9 +51,9 @@ class IdealStream:
         return np.minimum(np.ceil(time * self.rates).astype(np.int64), self.blocks)
 
 
-def schedule(sizes: np.ndarray, weights: np.ndarray, stretch: int = 1 << 18) -> Iterator[np.ndarray]:
+def schedule(blocks: np.ndarray, weights: np.ndarray, stretch: int = 1 << 18) -> Iterator[np.ndarray]:
     """The source of every slot, ``stretch`` slots at a time, earliest deadline first."""
-    ideal = IdealStream(np.asarray(sizes, float), np.asarray(weights, float))
+    ideal = IdealStream(np.asarray(blocks, np.int64), np.asarray(weights, float))
     total, count = int(ideal.blocks.sum()), len(ideal.blocks)
     known = np.zeros(count, np.int64)
     due: list[int] = []
@@ -82,11 +81,12 @@ def schedule(sizes: np.ndarray, weights: np.ndarray, stretch: int = 1 << 18) ->
 
 def _timetable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The slot of every block of every source."""
-    plan = pd.concat([pd.DataFrame(columns=["name", "size", "weight"]), *batches]).sort_values("name")
-    if plan.empty:
+    held = [batch for batch in batches if len(batch)]
+    if not held:
         return
+    plan = pd.concat(held).sort_values("name")
     names, done, begin = plan["name"].to_numpy(), np.zeros(len(plan), np.int64), 0
-    for source in schedule(plan["size"].to_numpy(float), plan["weight"].to_numpy(float)):
+    for source in schedule(plan["blocks"].to_numpy(np.int64), plan["weight"].to_numpy(float)):
         block = pd.Series(source).groupby(source).cumcount().to_numpy() + done[source]
         yield pd.DataFrame({"name": names[source], "block": block, "slot": begin + np.arange(len(source))})
         done += np.bincount(source, minlength=len(names))
@@ -99,7 +99,8 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str =
     """``(id, source, slot, place)``: one row per document row, in stream order by slot and place.
 
     ``slot`` numbers the blocks of the mixed stream and ``place`` is where the
-    document begins in its block, in bytes.  Documents of a source come in the
+    document begins in its block, in bytes.  A source's blocks hold up to ``block_bytes``
+    and differ by one byte at most.  Documents of a source come in the
     order of a hash of their id.  A document longer than a block takes the room of
     several.  ``weights`` names a positive weight for each source; without them, or
     for sources they leave out, a source weighs its size in bytes to the power of
@@ -115,21 +116,29 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, id_col: str =
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = rows.withColumn("name", name)
     held = rows.groupBy("name", "bucket").agg(F.sum("size").alias("held"))
-    before = held.select("name", "bucket", (F.sum("held").over(
-        Window.partitionBy("name").orderBy("bucket")) - F.col("held")).alias("before"))
+    source = Window.partitionBy("name")
+    before = held.select("name", "bucket", F.sum("held").over(source).alias("total"),
+                         (F.sum("held").over(source.orderBy("bucket")) - F.col("held")).alias("before"))
     totals = {r.name: r.total for r in held.groupBy("name").agg(F.sum("held").alias("total")).collect()}
     given = {"" if s is None else f"={s}": w for s, w in (weights or {}).items()}
-    plan = pd.DataFrame([(s, t / block_bytes, float(given.get(s) or t ** smoothing)) for s, t in totals.items()],
-                        columns=["name", "size", "weight"])
-    timetable = saved(documents.sparkSession.createDataFrame(plan, "name string, size double, weight double")
+    blocks = {s: -(-t // block_bytes) for s, t in totals.items()}
+    # a slot holds one block, so sources of smaller blocks need more slots for the same weight
+    plan = pd.DataFrame([(s, blocks[s], float(given.get(s) or t ** smoothing) * blocks[s] / t)
+                         for s, t in totals.items()], columns=["name", "blocks", "weight"])
+    timetable = saved(documents.sparkSession.createDataFrame(plan, "name string, blocks long, weight double")
                       .coalesce(1).mapInPandas(_timetable, "name string, block long, slot long"), "mix-slots")
 
     inside = Window.partitionBy("name", "bucket").orderBy("draw", "id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
-    start = F.col("before") + F.col("running") - F.col("size")
     placed = (rows.withColumn("running", F.sum("size").over(inside)).join(before, ["name", "bucket"])
-              .select("id", "source", "name", F.floor(start / block_bytes).alias("block"),
-                      (start % block_bytes).alias("place"))
+              .withColumn("start", F.expr("before + running - size"))
+              .withColumn("blocks", F.expr(f"(total + {block_bytes - 1}) div {block_bytes}"))
+              # the first blocks are one byte longer where the source does not divide evenly
+              .withColumn("short", F.expr("total div blocks")).withColumn("longer", F.expr("total % blocks"))
+              .withColumn("rest", F.expr("start - longer * (short + 1)"))
+              .select("id", "source", "name",
+                      F.expr("if(rest < 0, start div (short + 1), longer + rest div short)").alias("block"),
+                      F.expr("if(rest < 0, start % (short + 1), rest % short)").alias("place"))
               .join(timetable, ["name", "block"]))
     return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "slot", "place")
 

@@ -184,14 +184,28 @@ def test_mixing_stays_within_a_block_of_the_given_weights(weights, blocks):
 
 
 def test_mixing_by_size_keeps_the_shares_to_the_end():
-    """Weighted by their sizes, sources with short last blocks run out together."""
+    """Weighted by their sizes, one large and 300 small sources run out together."""
     sizes = np.array([3000.4] + [20.3 + i % 10 / 15 for i in range(300)])
-    slots = np.concatenate(list(mixing.schedule(sizes, sizes)))
-    held = np.ones(len(slots))
-    for source, size in enumerate(sizes):
-        held[np.flatnonzero(slots == source)[-1]] = size % 1 or 1
+    blocks = np.ceil(sizes).astype(int)
+    slots = np.concatenate(list(mixing.schedule(blocks, blocks)))
+    held = (sizes / blocks)[slots]
     off = np.cumsum(held * (slots == 0)) - sizes[0] / sizes.sum() * np.cumsum(held)
-    assert np.abs(off).max() < 5
+    assert np.abs(off).max() < 1.01
+
+
+def test_mixed_blocks_of_a_large_source_stay_within_one_of_its_share(spark):
+    rows = [(i, "x" * 10, "big") for i in range(6004)] + [
+        (10_000 * s + i, "x" * 10, f"s{s}") for s in range(1, 301) for i in range(3 + s % 11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = mixing.mix_sources(docs, block_bytes=100, smoothing=1.0).collect()
+    assert len(out) == len(rows)
+    held = {}
+    for r in out:
+        held.setdefault((r.slot, r.source), []).append(r.place)
+    assert [slot for slot, _ in sorted(held)] == list(range(len(held)))
+    assert all(len(places) == len(set(places)) and max(places) < 100 for places in held.values())
+    of_big = np.array([source == "big" for _, source in sorted(held)])
+    assert np.abs(np.cumsum(of_big) - of_big.mean() * np.arange(1, len(held) + 1)).max() < 1
 
 
 def test_mixed_stream_holds_every_document_once(spark):
