@@ -32,3 +32,14 @@ def plan_of(df) -> str:
 
 def test_feeds_are_put_together_before_their_long_texts_are_added(tables):
     assert not LONG_TEXTS & set(feed.feed_events_all_viewers(tables).columns)
+
+
+def test_feeds_are_numbered_without_their_long_texts(spark, tables):
+    """The client's check and the published feeds store the rows that they number."""
+    def stored():
+        return set(glob.glob(f"{work_root(spark)}/feed*/*"))
+
+    before = stored()
+    checks.client_feed_check(tables)
+    (new,) = stored() - before
+    assert not (LONG_TEXTS | {"feed_row"}) & set(spark.read.parquet(new).columns)
