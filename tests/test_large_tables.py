@@ -43,3 +43,10 @@ def test_feeds_are_numbered_without_their_long_texts(spark, tables):
     checks.client_feed_check(tables)
     (new,) = stored() - before
     assert not (LONG_TEXTS | {"feed_row"}) & set(spark.read.parquet(new).columns)
+
+
+def test_published_rows_are_compressed_and_keep_nulls(spark):
+    path = new_run_dir(spark, "published-rows")
+    rows = spark.createDataFrame([(1, ("a", None))], "viewer_id long, feed_row struct<x:string,y:int>")
+    assert [tuple(r) for r in export.publish_rows(rows, path, "feed_row").collect()] == [(1, '{"x":"a","y":null}')]
+    assert glob.glob(f"{path}/*.json.gz") and not glob.glob(f"{path}/*.json")
