@@ -50,3 +50,13 @@ def test_published_rows_are_compressed_and_keep_nulls(spark):
     rows = spark.createDataFrame([(1, ("a", None))], "viewer_id long, feed_row struct<x:string,y:int>")
     assert [tuple(r) for r in export.publish_rows(rows, path, "feed_row").collect()] == [(1, '{"x":"a","y":null}')]
     assert glob.glob(f"{path}/*.json.gz") and not glob.glob(f"{path}/*.json")
+
+
+def test_repeats_on_a_lot_are_merged_before_procedures_are_looked_up(spark):
+    """A made-up lot with many tasks of one kind, of which one is done and one of another kind."""
+    tasks = [{"id": n, "type_id": 1, "procedure_id": 7, "lot_id": 70, "instance_type": 2 if n == 50 else 1,
+              "date": ts("2025-02-14 12:00"), "completed_date": ts("2025-02-14 12:00") if n == 40 else None} for n in range(100)]
+    rows = {"calendar_todos": tasks, "vocab_calendar_todo_types": [{"id": 1, "type": 1, "pseudo": "sign"}],
+            "lots": [{"id": 70, "procedure_id": 7, "number": 1, "status": 1, "actual": True}], "lot_stats": [{"lot_id": 70}]}
+    made_up = tables_from(spark, {name: frame(spark, name, held) for name, held in rows.items()})
+    assert sorted(r.id for r in feed.lot_tasks(made_up).collect()) == [0, 40, 50]
