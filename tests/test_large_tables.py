@@ -60,3 +60,7 @@ def test_repeats_on_a_lot_are_merged_before_procedures_are_looked_up(spark):
             "lots": [{"id": 70, "procedure_id": 7, "number": 1, "status": 1, "actual": True}], "lot_stats": [{"lot_id": 70}]}
     made_up = tables_from(spark, {name: frame(spark, name, held) for name, held in rows.items()})
     assert sorted(r.id for r in feed.lot_tasks(made_up).collect()) == [0, 40, 50]
+
+
+def test_daily_summaries_read_no_names(tables):
+    assert "short_name" not in plan_of(reach.daily_viewers(tables))
