@@ -64,3 +64,7 @@ def test_repeats_on_a_lot_are_merged_before_procedures_are_looked_up(spark):
 
 def test_daily_summaries_read_no_names(tables):
     assert "short_name" not in plan_of(reach.daily_viewers(tables))
+
+
+def test_calendar_counts_read_no_names(tables):
+    assert "short_name" not in plan_of(feed.calendar_counts_all_viewers(tables))
