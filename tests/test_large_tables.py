@@ -68,3 +68,7 @@ def test_daily_summaries_read_no_names(tables):
 
 def test_calendar_counts_read_no_names(tables):
     assert "short_name" not in plan_of(feed.calendar_counts_all_viewers(tables))
+
+
+def test_own_tasks_are_merged_without_customer_lists(tables):
+    assert "customers#" not in plan_of(feed.merged_tasks(tables))
