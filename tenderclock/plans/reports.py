@@ -163,8 +163,8 @@ REFERENCES = {
 def missing_reference_report(tables: Tables) -> DataFrame:
     """Keys that a table refers to but their target lacks, with the number of rows holding each.
 
-    Keys are counted before they are compared with the target, so a key that many
-    rows share is one row there.  Optional tables that are absent are skipped, and
+    The target's keys are counted along with the others, as no rows, and so mark what is known.
+    One aggregate then finds what is missing; nothing is sorted or joined.  Optional tables that are absent are skipped, and
     so are links to them.
     """
     found = []
@@ -173,9 +173,10 @@ def missing_reference_report(tables: Tables) -> DataFrame:
             source, known = getattr(tables, table), getattr(tables, target)
             if source is None or known is None:
                 continue
-            held = source.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(
-                F.count("*").alias("row_count"))
-            ids = known.select(F.col("pseudo" if target == "vocab_procedure_steps" else "id").alias("key"))
-            found.append(held.join(ids, "key", "left_anti").select(
+            held = source.select(F.col(column).alias("key"), F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("known"))
+            ids = known.select(F.col("pseudo" if target == "vocab_procedure_steps" else "id"), F.lit(0).cast("bigint"), F.lit(True))
+            counted = held.union(ids).filter(F.col("key").isNotNull()).groupBy("key").agg(
+                F.sum("n").alias("row_count"), F.bool_or("known").alias("known"))
+            found.append(counted.filter(~F.col("known")).select(
                 F.lit(f"{table}.{column}").alias("link"), F.col("key").cast("string").alias("missing_key"), "row_count"))
     return reduce(DataFrame.unionAll, found)

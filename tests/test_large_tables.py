@@ -72,3 +72,7 @@ def test_calendar_counts_read_no_names(tables):
 
 def test_own_tasks_are_merged_without_customer_lists(tables):
     assert "customers#" not in plan_of(feed.merged_tasks(tables))
+
+
+def test_missing_references_are_found_without_joins(tables):
+    assert "Join" not in plan_of(reports.missing_reference_report(tables))
