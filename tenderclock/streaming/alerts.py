@@ -23,6 +23,7 @@ from tenderclock.sources import payloads as pl
 from tenderclock.streaming.ingest import payload_stream
 
 ALERTS = "viewer_id bigint, id bigint, event_us bigint, alert_us bigint"
+VERSION = ("fetched_us", "payload_id", "event_us", "is_open", "position")
 CLOCKS = 64  # groups over which the payloads' fetch times are spread
 
 
@@ -40,14 +41,22 @@ def alerts_of(versions: np.ndarray) -> dict[int, int]:
     return found
 
 
+def versions_in(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+    """The versions ``(fetched, payload, due, open)`` of one event's rows, in the order of their positions.
+
+    Most events have a few rows only, so they are read as plain arrays, which costs far less than joining frames.
+    """
+    rows = np.concatenate([np.column_stack([b[c].to_numpy(np.int64) for c in VERSION]) for b in batches])
+    return rows[np.argsort(rows[:, 4], kind="stable"), :4]
+
+
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add new versions to an event's state and give all its alerts, or one empty row if it has none.
 
     Groups without an event only keep the latest fetch time, and give that.
     """
     viewer, event, clock = key
-    rows = pd.concat(list(batches)).sort_values("position", kind="stable")
-    new = rows[["fetched_us", "payload_id", "event_us", "is_open"]].fillna(0).to_numpy(np.int64)
+    new = versions_in(batches)
     held = np.frombuffer(state.get[0], np.int64).reshape(-1, 4) if state.exists else new[:0]
     if not pd.isna(clock):
         latest = np.vstack([held, new])[:, 0].max()
@@ -59,21 +68,23 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     versions = np.stack([known[k] for k in sorted(known)])
     state.update((versions.tobytes(),))
     found = alerts_of(versions) or {None: None}
-    yield pd.DataFrame({"viewer_id": viewer, "id": event, "event_us": list(found), "alert_us": list(found.values())})
+    yield pd.DataFrame([(viewer, event, due, at) for due, at in found.items()], columns=["viewer_id", "id", "event_us", "alert_us"],
+                       dtype=None if None in found else np.int64)
 
 
 def alert_stream(payloads: DataFrame) -> DataFrame:
     """Each event's alerts whenever its versions change, and the latest fetch times (rows without an event)."""
     events = pl.loaded_events(payloads).filter("id is not null").select(
         "viewer_id", "id", F.lit(None).cast("int").alias("clock"), "position", "payload_id",
-        F.unix_micros("fetched_at").alias("fetched_us"), F.unix_micros("event_ts").alias("event_us"),
+        F.unix_micros("fetched_at").alias("fetched_us"), F.coalesce(F.unix_micros("event_ts"), F.lit(0)).alias("event_us"),
         (~F.col("status").eqNullSafe("done")).cast("int").alias("is_open"))
     none = F.lit(None).cast("bigint")
     clocks = payloads.select(
         none.alias("viewer_id"), none.alias("id"), F.pmod("payload_id", F.lit(CLOCKS)).cast("int").alias("clock"),
         F.lit(0).alias("position"), "payload_id", F.unix_micros("fetched_at").alias("fetched_us"),
-        none.alias("event_us"), F.lit(0).alias("is_open"))
-    return events.union(clocks).groupBy("viewer_id", "id", "clock").applyInPandasWithState(
+        F.lit(0).cast("bigint").alias("event_us"), F.lit(0).alias("is_open"))
+    rows = events.union(clocks).fillna(0, ["fetched_us", "payload_id"])
+    return rows.groupBy("viewer_id", "id", "clock").applyInPandasWithState(
         _update, ALERTS, "held binary", "update", "NoTimeout")
 
 
