@@ -82,3 +82,8 @@ def test_versions_follow_their_positions_across_batches():
     """Made-up rows of one event that a payload repeats."""
     rows = pd.DataFrame({"position": [2, 1], "fetched_us": [5, 5], "payload_id": [9, 9], "event_us": [30, 20], "is_open": [0, 1]})
     assert alerts.versions_in(iter([rows[:1], rows[1:]])).tolist() == [[5, 9, 20, 1], [5, 9, 30, 0]]
+
+
+def test_tasks_are_not_sorted_to_meet_their_customers(spark):
+    plan = plan_of(jobs.attach_customers(spark, data_dir("sf0.001")))
+    assert plan.count("ShuffledHashJoin") >= 3
