@@ -89,14 +89,20 @@ def viewer_calendar_counts(tables: Tables, params: CalendarParams = DEFAULT_PARA
 
 
 def keyword_index(tables: Tables, params: CalendarParams = DEFAULT_PARAMS) -> DataFrame:
-    """Normalised keyword -> procedure -> number of distinct live tasks carrying it."""
-    keyed = ops.with_search_keywords(ops.with_registry_numbers(deadline_tasks(tables, params)))
+    """Normalised keyword -> procedure -> number of distinct live tasks carrying it.
+
+    All tasks of a lot carry the same keywords, so they are counted per lot before any
+    text is looked up.
+    """
+    typed = ops.attach_task_type(tables.calendar_todos, tables.vocab_calendar_todo_types)
+    counted = typed.groupBy("procedure_id", "lot_id").agg(F.countDistinct("id").alias("tasks"))
+    live = ops.live_tasks(ops.attach_lot(ops.attach_procedure(counted, tables.procedures), tables.lots))
+    keyed = ops.with_search_keywords(ops.with_registry_numbers(live))
     normalised = F.filter(F.transform("search_keywords", numbers.normalise_keyword),
                           lambda k: k != F.lit(""))
-    words = (keyed.select("id", "procedure_id", F.explode_outer(normalised).alias("keyword"))
-             .filter(F.col("keyword").isNotNull()))
-    return (words.groupBy("keyword", "procedure_id")
-            .agg(F.countDistinct("id").alias("tasks")))
+    words = keyed.select("procedure_id", "tasks", F.explode(F.array_distinct(normalised)).alias("keyword"))
+    return (words.filter(F.col("keyword").isNotNull()).groupBy("keyword", "procedure_id")
+            .agg(F.sum("tasks").alias("tasks")))
 
 
 def protocol_publication_backlog(protocol: DataFrame) -> DataFrame:

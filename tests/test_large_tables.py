@@ -87,3 +87,10 @@ def test_versions_follow_their_positions_across_batches():
 def test_tasks_are_not_sorted_to_meet_their_customers(spark):
     plan = plan_of(jobs.attach_customers(spark, data_dir("sf0.001")))
     assert plan.count("ShuffledHashJoin") >= 3
+
+
+def test_tasks_are_counted_per_lot_before_keywords_are_made(tables):
+    lines = plan_of(reports.keyword_index(tables)).splitlines()
+    generated = next(n for n, line in enumerate(lines) if "Generate" in line)
+    counted = [n for n, line in enumerate(lines) if "HashAggregate(keys=[procedure_id" in line and "lot_id" in line]
+    assert counted and min(counted) > generated
