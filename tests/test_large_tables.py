@@ -45,6 +45,11 @@ def test_feeds_are_numbered_without_their_long_texts(spark, tables):
     assert not (LONG_TEXTS | {"feed_row"}) & set(spark.read.parquet(new).columns)
 
 
+def test_the_check_moves_no_columns_that_clients_do_not_read(tables):
+    plan = plan_of(checks.client_feed_check(tables))
+    assert not [c for c in ("customers#", "participates#", "date_published#") if c in plan]
+
+
 def test_published_rows_are_compressed_and_keep_nulls(spark):
     path = new_run_dir(spark, "published-rows")
     rows = spark.createDataFrame([(1, ("a", None))], "viewer_id long, feed_row struct<x:string,y:int>")
