@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tenderclock import jobs
+from tenderclock.operators import parties
 from tenderclock.params import DEFAULT_PARAMS
 from tenderclock.plans import checks, feed, reach, reports
 from tenderclock.session import new_run_dir, use_session_zone, work_root
@@ -94,6 +95,15 @@ def test_tasks_are_not_sorted_to_meet_their_customers(spark):
     assert plan.count("ShuffledHashJoin") >= 3
 
 
+def test_tasks_are_not_sorted_to_meet_their_lots(tables):
+    assert plan_of(feed.lot_tasks(tables)).count("ShuffledHashJoin") == 2
+
+
+def test_procedures_are_not_sorted_to_meet_their_organizer(tables):
+    attached = parties.attach_organizer(tables.procedures, tables.contragents, tables.users)
+    assert "ShuffledHashJoin [organizer_contragent_id" in plan_of(attached)
+
+
 def test_tasks_are_counted_per_lot_before_keywords_are_made(tables):
     lines = plan_of(reports.keyword_index(tables)).splitlines()
     generated = next(n for n, line in enumerate(lines) if "Generate" in line)
